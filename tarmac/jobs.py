@@ -16,7 +16,10 @@ from tarmac.operators import cleaning, features, metrics, profiling
 from tarmac.plans import experiment, models, preparation, requests, tuning
 from tarmac.session import run_folder, write_and_read
 from tarmac.sources import csv_lines
-from tarmac.sources.tables import read_table
+from tarmac.sources.tables import read_table, stream_table
+from tarmac.streaming import flights as stream_flights
+from tarmac.streaming import ingest as stream_ingest
+from tarmac.streaming import metrics as stream_metrics
 
 
 def _rows(spark: SparkSession, folder: str) -> DataFrame:
@@ -378,3 +381,63 @@ def linear_delay_model_report(spark: SparkSession, folder: str) -> DataFrame:
     model = models.build_estimator("lr").fit(tables.train)
     scores = write_and_read(tuning.score(model, "lr", tables.test), f"{out}/scores")
     return experiment.evaluate_scores(scores)
+
+
+# --- streams --------------------------------------------------------------------------------
+
+def _stream_result(spark: SparkSession, out: str) -> DataFrame:
+    return spark.read.parquet(f"{out}/result")
+
+
+def stream_class_counts(spark: SparkSession, folder: str) -> DataFrame:
+    out = run_folder(spark, "stream_class_counts")
+    stream_flights.run_once(stream_flights.start_class_counts(stream_table(spark, folder, "ontime_rows"), out))
+    return _stream_result(spark, out).select(F.col(config.CLASS_LABEL).cast("int"), "n_rows")
+
+
+def stream_delay_scatter_density(spark: SparkSession, folder: str) -> DataFrame:
+    out = run_folder(spark, "stream_delay_scatter_density")
+    stream_flights.run_once(
+        stream_flights.start_delay_scatter_density(stream_table(spark, folder, "ontime_rows"), out))
+    return _stream_result(spark, out)
+
+
+def stream_correlation_matrix(spark: SparkSession, folder: str) -> DataFrame:
+    out = run_folder(spark, "stream_correlation_matrix")
+    stream_flights.run_once(
+        stream_flights.start_correlation_matrix(stream_table(spark, folder, "ontime_rows"), out))
+    return _stream_result(spark, out)
+
+
+def stream_cleaning_loss_report(spark: SparkSession, folder: str) -> DataFrame:
+    out = run_folder(spark, "stream_cleaning_loss_report")
+    stream_flights.run_once(
+        stream_flights.start_cleaning_loss_report(stream_table(spark, folder, "ontime_rows"), out))
+    return _stream_result(spark, out)
+
+
+def stream_score_flights(spark: SparkSession, folder: str) -> DataFrame:
+    """Fit the linear delay model on the table first, then score the rows as they stream in."""
+    out = run_folder(spark, "stream_score_flights")
+    rows = _rows(spark, folder)
+    tables = experiment.standard_tables(rows, f"{out}/fit")
+    model = models.build_estimator("lr").fit(tables.train)
+    ranges = features.fit_feature_ranges(features.assemble_features(cleaning.type_flight_columns(rows)))
+    query = stream_flights.start_score_flights(
+        stream_table(spark, folder, "ontime_rows"), out, float(model.intercept),
+        [float(c) for c in model.coefficients.toArray()], ranges)
+    stream_flights.run_once(query)
+    return spark.read.parquet(f"{out}/result")
+
+
+def stream_model_metrics(spark: SparkSession, folder: str) -> DataFrame:
+    out = run_folder(spark, "stream_model_metrics")
+    stream_flights.run_once(stream_metrics.start_model_metrics(
+        stream_table(spark, folder, "delay_predictions"), _catalog(spark, folder), out))
+    return _stream_result(spark, out)
+
+
+def stream_ingest_year_files(spark: SparkSession, folder: str) -> DataFrame:
+    out = run_folder(spark, "stream_ingest_year_files")
+    stream_flights.run_once(stream_ingest.start_ingest(stream_table(spark, folder, "ontime_csv_lines"), out))
+    return stream_ingest.ingested_flights(spark, out)

@@ -60,25 +60,28 @@ def cast_ints_or_drop(flights: DataFrame) -> DataFrame:
     return typed.dropna(how="any", subset=list(config.INT_COLUMNS))
 
 
-def _typed_projection() -> list[Column]:
+def _typed_projection(key: tuple[str, ...]) -> list[Column]:
     converted = {c: clock_minutes(c) for c in config.CLOCK_COLUMNS}
     converted.update({c: parse_int(c) for c in config.INT_COLUMNS})
-    return [converted[c].alias(c) if c in converted else F.col(c)
-            for c in config.typed_columns()]
+    body = [c for c in config.typed_columns() if c != config.ROW_ID]
+    return [F.col(k) for k in key] + [converted[c].alias(c) if c in converted else F.col(c)
+                                      for c in body]
 
 
-def type_columns(cleaned: DataFrame) -> DataFrame:
+def type_columns(cleaned: DataFrame, keep: tuple[str, ...] = (),
+                 key: tuple[str, ...] = (config.ROW_ID,)) -> DataFrame:
     """Typed table from cleaned rows: clocks as minutes, nine integers, categorical text kept.
 
-    Rows where any of the twelve conversions fails are dropped.
+    Rows where any of the twelve conversions fails are dropped. ``key`` names the record
+    key columns placed first; columns named in ``keep`` are carried along unchanged.
     """
     converted = list(config.CLOCK_COLUMNS) + list(config.INT_COLUMNS)
-    return cleaned.select(*_typed_projection()).dropna(how="any", subset=converted)
+    return cleaned.select(*_typed_projection(key), *keep).dropna(how="any", subset=converted)
 
 
-def type_flight_columns(flights: DataFrame) -> DataFrame:
+def type_flight_columns(flights: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Raw flights to the typed table: clean, then convert and drop failed conversions."""
-    return type_columns(clean_table(flights))
+    return type_columns(clean_table(flights), keep)
 
 
 def _all_present(columns: list[str]) -> Column:

@@ -9,13 +9,15 @@ input. Scores are written per model and evaluated with one aggregate per task.
 from __future__ import annotations
 
 import json
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tarmac import config
-from tarmac.operators import features, metrics, profiling
+from tarmac.functions import delay_class
+from tarmac.operators import cleaning, features, metrics, profiling
 from tarmac.plans import models, preparation, requests as reqs, tuning
 from tarmac.session import write_and_read
 
@@ -93,20 +95,23 @@ def predict_tuned(tuned: list[tuning.TunedModel], tables: ModelTables) -> DataFr
 
 # --- evaluation -------------------------------------------------------------------------------
 
-def evaluate_scores(scores: DataFrame) -> DataFrame:
-    """(model_key, metric, value) of scored test rows (model_key, label, prediction)."""
-    group = ("model_key",)
+def evaluate_scores(scores: DataFrame, group: tuple[str, ...] = ("model_key",)) -> DataFrame:
+    """(…group, metric, value) of scored test rows (model_key, label, prediction).
+
+    Regression groups get rmse, mse and r2; classifier groups f1, accuracy and
+    weightedPrecision — all from one aggregate per task.
+    """
     reg_keys = list(config.REGRESSION_MODELS)
     usable = scores.where(F.col("label").isNotNull() & F.col("prediction").isNotNull()
                           & ~F.isnan("prediction"))
     sums = metrics.regression_sums(usable.where(F.col("model_key").isin(reg_keys)), group)
     cols = metrics.regression_metric_columns(F.col("n"), F.col("sse"), F.col("label_var"))
-    reg = metrics.long_metrics(sums.select("model_key", *[v.alias(k) for k, v in cols.items()]),
+    reg = metrics.long_metrics(sums.select(*group, *[v.alias(k) for k, v in cols.items()]),
                                config.REGRESSION_METRICS, group)
     conf = metrics.confusion_from_scores(usable.where(~F.col("model_key").isin(reg_keys)), group)
     cls = metrics.long_metrics(metrics.classification_metrics_from_confusion(conf, group),
                                config.CLASSIFICATION_METRICS, group)
-    return reg.unionByName(cls).select("model_key", "metric", F.col("value").cast("double"))
+    return reg.unionByName(cls).select(*group, "metric", F.col("value").cast("double"))
 
 
 def preview(scores: DataFrame, n: int = 20) -> DataFrame:
@@ -159,52 +164,114 @@ def options_from_row(r) -> RunOptions:
                       int(r["class_interval"]), bool(r["cross_validation"]))
 
 
+@dataclass(frozen=True)
+class FitUnit:
+    """One model fitted for one set of years: the unit of work runs can share.
+
+    Regressors do not depend on the class width, so requests that differ only in width
+    share their regression fits.
+    """
+
+    years: tuple[int, ...]
+    model_key: str
+    class_interval: int | None
+    cross_validation: bool
+
+    @property
+    def width(self) -> int:
+        return self.class_interval or config.DEFAULT_CLASS_WIDTH
+
+
+@dataclass
+class UnitResult:
+    unit: FitUnit
+    tuned: tuning.TunedModel
+    scores_path: str
+
+
+def prepare_for_run(typed: DataFrame, out_path: str) -> DataFrame:
+    """Feature vectors, delay label and split of typed rows, scaled by training-row ranges.
+
+    Written to ``out_path`` and read back: every fit of the run reads this one table.
+    """
+    assembled = typed.select(config.ROW_ID, features.feature_array().alias("featuresB4Scale"),
+                             F.col(config.TARGET).alias(config.REGRESSION_LABEL),
+                             *features.split_columns())
+    return write_and_read(_scale_in_place(assembled), out_path)
+
+
+def _scale_in_place(assembled: DataFrame) -> DataFrame:
+    """Add ``features`` scaled by training-row ranges and the clamped copy, in one projection."""
+    ranges = features.fit_feature_ranges(assembled.where(F.col("split") == "train"),
+                                         "featuresB4Scale")
+    scaled = ranges.scale("featuresB4Scale")
+    return assembled.select("*", scaled.alias("features"),
+                            features.clamp01(scaled).alias("features_clamped"))
+
+
+def fit_unit(unit: FitUnit, prepared: DataFrame, grids: dict[str, list[dict[str, float]]],
+             out_path: str) -> UnitResult:
+    """Tune (or fit with defaults) one model on the training rows and score the test rows."""
+    labelled = prepared.select("*", delay_class(config.REGRESSION_LABEL, unit.width)
+                               .alias(config.CLASS_LABEL))
+    tables = model_tables(labelled, unit.width, clamped="features_clamped")
+    tuned = tuning.tune(unit.model_key, tables.train, grids, unit.cross_validation)
+    write_and_read(tuning.score(tuned.model, unit.model_key, tables.test), out_path)
+    return UnitResult(unit, tuned, out_path)
+
+
+def fit_units(jobs: list[tuple[FitUnit, DataFrame, str]], grids, parallelism: int,
+              tolerate_failures: bool = False) -> list[UnitResult | Exception]:
+    """Fit independent units from a pool of driver threads; Spark runs their jobs side by side.
+
+    With ``tolerate_failures`` a unit that cannot be fitted (say its years hold no usable
+    flight) yields its exception instead of stopping the others.
+    """
+    def one(job):
+        try:
+            return fit_unit(job[0], job[1], grids, job[2])
+        except Exception as exc:  # reported per unit by the caller
+            if not tolerate_failures:
+                raise
+            return exc
+
+    if parallelism <= 1 or len(jobs) <= 1:
+        return [one(j) for j in jobs]
+    with ThreadPoolExecutor(max_workers=parallelism) as pool:
+        return list(pool.map(one, jobs))
+
+
 def run_experiment(flights: DataFrame, catalog: DataFrame, options: RunOptions,
-                   out_dir: str) -> DataFrame:
+                   out_dir: str, parallelism: int = 4) -> DataFrame:
     """One whole run for validated ``options``; writes its reports under ``out_dir``.
 
-    Writes ``profile/``, ``class_counts``, ``best_params``, ``preview`` and ``evaluation``;
-    returns the evaluation (model_key, metric, value).
+    Writes ``profile/``, ``class_counts``, ``best_params`` (when tuned), ``preview`` and
+    ``evaluation``; returns the evaluation (model_key, metric, value).
     """
     spark = flights.sparkSession
-    width = options.class_interval
     selected = preparation.flights_for_years(flights, list(options.years))
     typed = preparation.typed_rows(selected, f"{out_dir}/work")
     profiling.explore_table(typed, f"{out_dir}/profile")
-    profiling.class_counts(typed, width).write.mode("overwrite").parquet(f"{out_dir}/class_counts")
+    profiling.class_counts(typed, options.class_interval).write.mode("overwrite") \
+        .parquet(f"{out_dir}/class_counts")
     if not options.model_keys:
         empty = spark.createDataFrame([], EVALUATION_SCHEMA)
         empty.write.mode("overwrite").parquet(f"{out_dir}/evaluation")
         return empty
-
-    assembled = typed.select(config.ROW_ID, features.feature_array().alias("featuresB4Scale"),
-                             *preparation.label_columns(width), *features.split_columns())
-    prepared = write_and_read(_scale_in_place(assembled), f"{out_dir}/work/prepared")
-    tables = model_tables(prepared, width, clamped="features_clamped")
-
+    prepared = prepare_for_run(typed, f"{out_dir}/work/prepared")
     grids = models.catalog_grids(catalog)
-    tuned = [tuning.tune(k, tables.train, grids, options.cross_validation)
+    units = [FitUnit(options.years, k, options.class_interval, options.cross_validation)
              for k in options.model_keys]
+    results = fit_units([(u, prepared, f"{out_dir}/scores/model_key={u.model_key}") for u in units],
+                        grids, parallelism)
     if options.cross_validation:
-        tuning.best_params_frame(spark, tuned).write.mode("overwrite").parquet(f"{out_dir}/best_params")
-    scores = None
-    for t in tuned:
-        part = tuning.score(t.model, t.key, tables.test)
-        scores = part if scores is None else scores.unionByName(part)
-    scores = write_and_read(scores, f"{out_dir}/scores", partition_by=("model_key",))
+        tuning.best_params_frame(spark, [r.tuned for r in results]) \
+            .write.mode("overwrite").parquet(f"{out_dir}/best_params")
+    scores = spark.read.parquet(f"{out_dir}/scores")
     preview(scores).write.mode("overwrite").parquet(f"{out_dir}/preview")
     return write_and_read(evaluate_scores(scores), f"{out_dir}/evaluation")
 
 
-def _scale_in_place(assembled: DataFrame) -> DataFrame:
-    """Add ``features`` scaled by training-row ranges and the clamped copy, in one projection."""
-    ranges = features.fit_feature_ranges(assembled.where(F.col("split") == "train"),
-                                         "featuresB4Scale")
-    scaled = ranges.scale("featuresB4Scale")
-    return assembled.select("*", scaled.alias("features"),
-                            features.clamp01(scaled).alias("features_clamped"))
-
-
 def run_delay_experiment(flights: DataFrame, requests: DataFrame, catalog: DataFrame,
                          request_id: int, out_dir: str) -> DataFrame:
     """The whole run for one request; fails before reading flights when the request is invalid."""
@@ -212,32 +279,84 @@ def run_delay_experiment(flights: DataFrame, requests: DataFrame, catalog: DataF
     return run_experiment(flights, catalog, options, out_dir)
 
 
-def run_all_requests(flights: DataFrame, requests: DataFrame, catalog: DataFrame,
-                     out_dir: str) -> DataFrame:
-    """Every valid request of the log, run as one batch; requests with equal options share a run.
+def _unit_columns() -> list:
+    """Per (request, model): the unit it needs, as columns (years, interval if classifier, cv)."""
+    return [F.col("years"),
+            F.when(F.col("task") == "classification", F.col("class_interval")).alias("unit_interval"),
+            F.col("cross_validation"), F.col("model_key")]
 
-    Invalid requests are written to ``out_dir/quarantine`` with their reason and do not stop
-    the others. Returns (request_id, model_key, metric, value).
+
+def run_all_requests(flights: DataFrame, requests: DataFrame, catalog: DataFrame,
+                     out_dir: str, parallelism: int = 6) -> DataFrame:
+    """Every valid request of the log as one batch; returns (request_id, model_key, metric, value).
+
+    Invalid requests go to ``out_dir/quarantine`` with their reason and do not stop the
+    others. The flights are cleaned and typed once for all years (written partitioned by
+    load year, so each run reads only its years); each distinct (years, model, width for
+    classifiers, cross-validation) is fitted and scored once and its metrics are shared by
+    every request that needs it. Each request's evaluation is written under
+    ``out_dir/evaluation/request_id=<id>``.
     """
     spark = flights.sparkSession
     parsed = reqs.parse_run_requests(requests, catalog, quarantine_dir=f"{out_dir}/quarantine")
-    valid = parsed.where(F.col("valid")).collect()
-    by_options: dict[RunOptions, list[int]] = {}
-    for r in valid:
-        by_options.setdefault(options_from_row(r), []).append(int(r["request_id"]))
-    results = []
-    for i, (options, ids) in enumerate(sorted(by_options.items(), key=lambda kv: min(kv[1]))):
-        if not options.model_keys:
+    valid = parsed.where(F.col("valid"))
+    tasks = F.array(
+        F.struct(F.lit("regression").alias("task"), F.col("regressions").alias("models")),
+        F.struct(F.lit("classification").alias("task"), F.col("classifications").alias("models")))
+    needs = (valid.select("request_id", "years", "class_interval", "cross_validation", F.inline(tasks))
+             .select("request_id", "years", "class_interval", "cross_validation", "task",
+                     F.explode("models").alias("model_key"))
+             .select("request_id", *_unit_columns()))
+    needs = needs.withColumn("unit_id", F.sha2(F.to_json(F.struct("years", "unit_interval",
+                                                                  "cross_validation", "model_key")), 256))
+    needs = write_and_read(needs, f"{out_dir}/work/needs")
+    distinct_units = needs.select("unit_id", "years", "unit_interval", "cross_validation",
+                                  "model_key").distinct().collect()
+    if not distinct_units:
+        return spark.createDataFrame([], "request_id bigint, " + EVALUATION_SCHEMA)
+
+    typed_all = typed_by_load_year(flights, f"{out_dir}/work/typed")
+    grids = models.catalog_grids(catalog)
+    prepared: dict[tuple[int, ...], DataFrame | Exception] = {}
+    jobs, failures = [], []
+    for r in sorted(distinct_units, key=lambda r: r["unit_id"]):
+        years = tuple(r["years"])
+        if years not in prepared:
+            typed = typed_all.where(F.col("load_year").isin(list(years))).drop("load_year")
+            try:
+                prepared[years] = prepare_for_run(typed, f"{out_dir}/work/prepared/{len(prepared)}")
+            except ValueError as exc:
+                prepared[years] = exc
+        if isinstance(prepared[years], Exception):
+            failures.append((r["unit_id"], r["model_key"], str(prepared[years])))
             continue
-        evaluation = run_experiment(flights, catalog, options, f"{out_dir}/runs/{min(ids)}")
-        ids_col = F.explode(F.array(*[F.lit(x).cast("bigint") for x in sorted(ids)]))
-        results.append(evaluation.select(ids_col.alias("request_id"), "model_key", "metric", "value"))
-    if not results:
+        unit = FitUnit(years, r["model_key"], r["unit_interval"], bool(r["cross_validation"]))
+        jobs.append((unit, prepared[years], f"{out_dir}/units/scores/unit_id={r['unit_id']}"))
+    for (unit, _, path), res in zip(jobs, fit_units(jobs, grids, parallelism, tolerate_failures=True)):
+        if isinstance(res, Exception):
+            failures.append((path.rsplit("=", 1)[-1], unit.model_key, f"{type(res).__name__}: {res}"[:2000]))
+    spark.createDataFrame(failures, "unit_id string, model_key string, reason string") \
+        .write.mode("overwrite").parquet(f"{out_dir}/failures")
+    if len(failures) == len(distinct_units):
         return spark.createDataFrame([], "request_id bigint, " + EVALUATION_SCHEMA)
-    out = results[0]
-    for r in results[1:]:
-        out = out.unionByName(r)
-    return write_and_read(out, f"{out_dir}/evaluation")
+
+    scores = spark.read.parquet(f"{out_dir}/units/scores")
+    unit_metrics = evaluate_scores(scores, ("unit_id", "model_key"))
+    report = needs.select("request_id", "unit_id").join(unit_metrics, on="unit_id", how="inner") \
+        .select("request_id", "model_key", "metric", "value")
+    report.write.mode("overwrite").partitionBy("request_id").parquet(f"{out_dir}/evaluation")
+    return spark.read.parquet(f"{out_dir}/evaluation").select(
+        F.col("request_id").cast("bigint"), "model_key", "metric", "value")
+
+
+def typed_by_load_year(flights: DataFrame, out_path: str) -> DataFrame:
+    """Typed rows of every selectable year, written once partitioned by the raw Year text's year."""
+    texts = [str(y) for y in range(config.FIRST_YEAR, config.LAST_YEAR + 1)]
+    raw = flights.where(F.col("Year").isin(texts)).select(
+        "*", F.col("Year").cast("int").alias("load_year"))
+    typed = cleaning.type_flight_columns(raw, keep=("load_year",))
+    typed.write.mode("overwrite").partitionBy("load_year").parquet(out_path)
+    return flights.sparkSession.read.parquet(out_path)
 
 
 def train_models(flights: DataFrame, requests: DataFrame, catalog: DataFrame,
