@@ -28,13 +28,19 @@ def not_cancelled(c: Column | str = config.CANCELLED) -> Column:
 
 
 def filter_not_cancelled(flights: DataFrame) -> DataFrame:
-    """Keep flights whose Cancelled field is exactly ``0``, then drop both cancellation columns."""
-    return flights.where(not_cancelled()).drop(*config.CANCELLATION_COLUMNS)
+    """Keep flights whose Cancelled field is exactly ``0``, then drop both cancellation columns.
+
+    Written as a plain equality so the Parquet reader receives it as a pushed filter.
+    """
+    return flights.where(F.col(config.CANCELLED) == "0").drop(*config.CANCELLATION_COLUMNS)
 
 
 def drop_null_rows(flights: DataFrame, subset: list[str] | None = None) -> DataFrame:
-    """Drop rows with a NULL in any column (or in ``subset``); the text ``NA`` is a value."""
-    return flights.dropna(how="any", subset=subset)
+    """Drop rows with a NULL in any column (or in ``subset``); the text ``NA`` is a value.
+
+    Expressed as IS NOT NULL conjuncts, which reach the Parquet reader as pushed filters.
+    """
+    return flights.where(_all_present(list(subset or flights.columns)))
 
 
 def clean_table(flights: DataFrame) -> DataFrame:
