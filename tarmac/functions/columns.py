@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from tarmac import config
 
-# Java's \s is exactly the ASCII whitespace set: space, \t, \n, \x0B, \f, \r.
-_EDGE_WHITESPACE = r"^\s+|\s+$"
+# The ASCII whitespace characters: space, tab, line feed, vertical tab, form feed, carriage return.
+_ASCII_WHITESPACE = " \t\n\x0b\x0c\r"
 _DECIMAL_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
 _CLOCK_TEXT = r"^[0-9]{1,4}$"
 
@@ -23,13 +23,12 @@ def parse_int(c: Column | str) -> Column:
     Surrounding ASCII whitespace is ignored; an optional sign, digits and an optional
     fraction are accepted and the fraction is truncated toward zero (``12.7`` → 12,
     ``-3.9`` → -3, ``.5`` → 0). Exponents, thousands separators and values outside the
-    32-bit range give NULL.
+    32-bit range give NULL. One trim, one pattern test and two casts per value keep the
+    generated code small, so many columns still compile into one fused stage.
     """
-    text = F.regexp_replace(_col(c), _EDGE_WHITESPACE, "")
-    sign = F.regexp_extract(text, r"^([+-]?)", 1)
-    whole = F.regexp_extract(text, r"^[+-]?([0-9]*)", 1)
-    digits = F.when(whole == "", F.lit("0")).otherwise(whole)
-    return F.when(text.rlike(_DECIMAL_TEXT), F.concat(sign, digits).try_cast("int"))
+    text = F.trim(_col(c), F.lit(_ASCII_WHITESPACE))
+    exact = text.try_cast("decimal(38,9)").try_cast("int")
+    return F.when(text.rlike(_DECIMAL_TEXT), exact)
 
 
 def clock_minutes(c: Column | str) -> Column:

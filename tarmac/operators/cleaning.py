@@ -85,6 +85,13 @@ def type_columns(cleaned: DataFrame, keep: tuple[str, ...] = (),
     return cleaned.select(*_typed_projection(key), *keep).dropna(how="any", subset=converted)
 
 
+def conversions_ok() -> Column:
+    """True when all twelve conversions of a raw row succeed."""
+    return reduce(lambda a, b: a & b,
+                  [clock_minutes(c).isNotNull() for c in config.CLOCK_COLUMNS]
+                  + [parse_int(c).isNotNull() for c in config.INT_COLUMNS])
+
+
 def type_flight_columns(flights: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Raw flights to the typed table: clean, then convert and drop failed conversions."""
     return type_columns(clean_table(flights), keep)
@@ -99,9 +106,7 @@ def loss_flags(flights: DataFrame) -> DataFrame:
     kept = list(config.clean_columns())
     nc = not_cancelled()
     no_nulls = nc & _all_present(kept)
-    conversions = ([clock_minutes(c) for c in config.CLOCK_COLUMNS]
-                   + [parse_int(c) for c in config.INT_COLUMNS])
-    typed = no_nulls & reduce(lambda a, b: a & b, [v.isNotNull() for v in conversions])
+    typed = no_nulls & conversions_ok()
     return flights.select(nc.alias("not_cancelled"), no_nulls.alias("no_nulls"),
                           typed.alias("typed"))
 

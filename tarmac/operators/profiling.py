@@ -22,20 +22,24 @@ def class_counts(typed: DataFrame, width: int = config.DEFAULT_CLASS_WIDTH) -> D
     return typed.groupBy(label).agg(F.count(F.lit(1)).alias("n_rows"))
 
 
-def _pair_key(a: str, b: str) -> str:
-    return f"cov__{a}__{b}"
+def _sum_key(a: str, b: str | None = None) -> str:
+    return f"s__{a}" if b is None else f"p__{a}__{b}"
+
+
+_EXACT = "decimal(38,0)"
 
 
 def correlation_aggregates(columns: tuple[str, ...] = config.INT_COLUMNS) -> list[Column]:
-    """Population standard deviations and covariances of every pair: one aggregate pass.
+    """Row count, sums and sums of pairwise products as exact decimals: one aggregate pass.
 
-    Spark's central-moment aggregates are merge-stable, so the result does not drift with
-    the number of partitions.
+    The columns are integers, so these sums are exact whatever the order in which partial
+    sums from different tasks are merged; the correlation is formed from them once at the
+    end. Plain sums also cost a third of Spark's central-moment aggregates.
     """
-    aggs = [F.stddev_pop(F.col(c).cast("double")).alias(f"sd__{c}") for c in columns]
-    for a, b in itertools.combinations(columns, 2):
-        aggs.append(F.covar_pop(F.col(a).cast("double"), F.col(b).cast("double"))
-                    .alias(_pair_key(a, b)))
+    aggs = [F.count(F.lit(1)).cast(_EXACT).alias("n")]
+    aggs += [F.sum(F.col(c).cast(_EXACT)).alias(_sum_key(c)) for c in columns]
+    for a, b in itertools.combinations_with_replacement(columns, 2):
+        aggs.append(F.sum(F.col(a).cast(_EXACT) * F.col(b).cast(_EXACT)).alias(_sum_key(a, b)))
     return aggs
 
 
@@ -43,17 +47,23 @@ def correlation_cells(stats: DataFrame,
                       columns: tuple[str, ...] = config.INT_COLUMNS) -> DataFrame:
     """81 rows (col_a, col_b, corr) from the one-row output of ``correlation_aggregates``.
 
-    corr = covariance / (sd_a × sd_b); NULL when either deviation is zero; 1.0 on the diagonal.
+    With n rows, corr = (nΣab − ΣaΣb) / sqrt((nΣaa − Σa²)(nΣbb − Σb²)), numerator and both
+    factors computed exactly; NULL when either column has zero variance; 1.0 on the diagonal.
     """
+    n = F.col("n")
+
+    def centered(a: str, b: str) -> Column:
+        x, y = sorted((a, b), key=columns.index)
+        return (n * F.col(_sum_key(x, y)) - F.col(_sum_key(x)) * F.col(_sum_key(y))).cast("double")
+
     cells = []
     for a in columns:
         for b in columns:
             if a == b:
                 value = F.lit(1.0)
             else:
-                cov = F.col(_pair_key(*sorted((a, b), key=columns.index)))
-                denom = F.col(f"sd__{a}") * F.col(f"sd__{b}")
-                value = F.when(denom > 0, cov / denom)
+                va, vb = centered(a, a), centered(b, b)
+                value = F.when((va > 0) & (vb > 0), centered(a, b) / F.sqrt(va * vb))
             cells.append(F.struct(F.lit(a).alias("col_a"), F.lit(b).alias("col_b"),
                                   value.cast("double").alias("corr")))
     return stats.select(F.inline(F.array(*cells)))
