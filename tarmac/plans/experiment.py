@@ -79,8 +79,13 @@ def predict_test(key: str, tables: ModelTables, overrides: dict[str, float] | No
 # --- tuning over the catalog grids --------------------------------------------------------------
 
 def cross_validate_models(tables: ModelTables, keys: list[str],
-                          grids: dict[str, list[dict[str, float]]]) -> list[tuning.TunedModel]:
-    return [tuning.cross_validate(k, tables.train, grids[k]) for k in keys]
+                          grids: dict[str, list[dict[str, float]]],
+                          parallelism: int = 4) -> list[tuning.TunedModel]:
+    """Tune several models; their searches are independent and run from parallel threads."""
+    if parallelism <= 1 or len(keys) <= 1:
+        return [tuning.cross_validate(k, tables.train, grids[k]) for k in keys]
+    with ThreadPoolExecutor(max_workers=min(parallelism, len(keys))) as pool:
+        return list(pool.map(lambda k: tuning.cross_validate(k, tables.train, grids[k]), keys))
 
 
 def predict_tuned(tuned: list[tuning.TunedModel], tables: ModelTables) -> DataFrame:
@@ -315,23 +320,21 @@ def run_all_requests(flights: DataFrame, requests: DataFrame, catalog: DataFrame
     if not distinct_units:
         return spark.createDataFrame([], "request_id bigint, " + EVALUATION_SCHEMA)
 
-    typed_all = typed_by_load_year(flights, f"{out_dir}/work/typed")
+    assembled = assembled_by_load_year(flights, f"{out_dir}/work/assembled")
+    ranges_by_year = training_ranges_by_year(assembled)
     grids = models.catalog_grids(catalog)
-    prepared: dict[tuple[int, ...], DataFrame | Exception] = {}
     jobs, failures = [], []
     for r in sorted(distinct_units, key=lambda r: r["unit_id"]):
         years = tuple(r["years"])
-        if years not in prepared:
-            typed = typed_all.where(F.col("load_year").isin(list(years))).drop("load_year")
-            try:
-                prepared[years] = prepare_for_run(typed, f"{out_dir}/work/prepared/{len(prepared)}")
-            except ValueError as exc:
-                prepared[years] = exc
-        if isinstance(prepared[years], Exception):
-            failures.append((r["unit_id"], r["model_key"], str(prepared[years])))
+        ranges = combine_ranges([ranges_by_year[y] for y in years if y in ranges_by_year])
+        if ranges is None:
+            failures.append((r["unit_id"], r["model_key"], "no training rows in the selected years"))
             continue
+        rows = assembled.where(F.col("load_year").isin(list(years))).drop("load_year")
+        prepared = rows.select("*", ranges.scale("featuresB4Scale").alias("features"),
+                               features.clamp01(ranges.scale("featuresB4Scale")).alias("features_clamped"))
         unit = FitUnit(years, r["model_key"], r["unit_interval"], bool(r["cross_validation"]))
-        jobs.append((unit, prepared[years], f"{out_dir}/units/scores/unit_id={r['unit_id']}"))
+        jobs.append((unit, prepared, f"{out_dir}/units/scores/unit_id={r['unit_id']}"))
     for (unit, _, path), res in zip(jobs, fit_units(jobs, grids, parallelism, tolerate_failures=True)):
         if isinstance(res, Exception):
             failures.append((path.rsplit("=", 1)[-1], unit.model_key, f"{type(res).__name__}: {res}"[:2000]))
@@ -349,16 +352,43 @@ def run_all_requests(flights: DataFrame, requests: DataFrame, catalog: DataFrame
         F.col("request_id").cast("bigint"), "model_key", "metric", "value")
 
 
-def typed_by_load_year(flights: DataFrame, out_path: str) -> DataFrame:
-    """Typed rows of every selectable year, written once partitioned by the raw Year text's year."""
+def assembled_by_load_year(flights: DataFrame, out_path: str) -> DataFrame:
+    """Typed flights of every selectable year as (row_id, featuresB4Scale, regressionLabel,
+    split, fold), cleaned once and written partitioned by the year of their raw Year text,
+    so each run reads only its years' folders."""
     texts = [str(y) for y in range(config.FIRST_YEAR, config.LAST_YEAR + 1)]
     raw = flights.where(F.col("Year").isin(texts)).select(
         "*", F.col("Year").cast("int").alias("load_year"))
     typed = cleaning.type_flight_columns(raw, keep=("load_year",))
-    typed.write.mode("overwrite").partitionBy("load_year").parquet(out_path)
+    assembled = typed.select(config.ROW_ID, features.feature_array().alias("featuresB4Scale"),
+                             F.col(config.TARGET).alias(config.REGRESSION_LABEL),
+                             *features.split_columns(), "load_year")
+    assembled.write.mode("overwrite").partitionBy("load_year").parquet(out_path)
     return flights.sparkSession.read.parquet(out_path)
 
 
+def training_ranges_by_year(assembled: DataFrame) -> dict[int, features.FeatureRanges]:
+    """Feature ranges of each year's training rows: one aggregate, at most 22 rows to the driver."""
+    size = len(config.FEATURE_COLUMNS)
+    v = F.col("featuresB4Scale")
+    aggs = []
+    for j in range(size):
+        aggs += [F.min(v.getItem(j)).alias(f"min{j}"), F.max(v.getItem(j)).alias(f"max{j}")]
+    rows = assembled.where(F.col("split") == "train").groupBy("load_year").agg(*aggs).collect()
+    return {r["load_year"]: features.FeatureRanges(
+        config.FEATURE_COLUMNS, tuple(r[f"min{j}"] for j in range(size)),
+        tuple(r[f"max{j}"] for j in range(size))) for r in rows}
+
+
+def combine_ranges(parts: list[features.FeatureRanges]) -> features.FeatureRanges | None:
+    """Ranges over a union of years: elementwise min of minima and max of maxima."""
+    if not parts:
+        return None
+    lo = tuple(min(p.minimum[j] for p in parts) for j in range(len(parts[0].names)))
+    hi = tuple(max(p.maximum[j] for p in parts) for j in range(len(parts[0].names)))
+    return features.FeatureRanges(parts[0].names, lo, hi)
+
+
 def train_models(flights: DataFrame, requests: DataFrame, catalog: DataFrame,
                  request_id: int, out_dir: str) -> DataFrame:
     """Fit the models one request selects on its training rows; fitted models are saved.
