@@ -37,9 +37,11 @@ def correlation_aggregates(columns: tuple[str, ...] = config.INT_COLUMNS) -> lis
     end. Plain sums also cost a third of Spark's central-moment aggregates.
     """
     aggs = [F.count(F.lit(1)).cast(_EXACT).alias("n")]
-    aggs += [F.sum(F.col(c).cast(_EXACT)).alias(_sum_key(c)) for c in columns]
+    aggs += [F.sum(F.col(c).cast("long").cast(_EXACT)).alias(_sum_key(c)) for c in columns]
     for a, b in itertools.combinations_with_replacement(columns, 2):
-        aggs.append(F.sum(F.col(a).cast(_EXACT) * F.col(b).cast(_EXACT)).alias(_sum_key(a, b)))
+        # The product of two 32-bit integers is exact in 64 bits; only the running sum needs decimals.
+        product = F.col(a).cast("long") * F.col(b).cast("long")
+        aggs.append(F.sum(product.cast(_EXACT)).alias(_sum_key(a, b)))
     return aggs
 
 
@@ -49,24 +51,26 @@ def correlation_cells(stats: DataFrame,
 
     With n rows, corr = (nΣab − ΣaΣb) / sqrt((nΣaa − Σa²)(nΣbb − Σb²)), numerator and both
     factors computed exactly; NULL when either column has zero variance; 1.0 on the diagonal.
+    The one row is first unpivoted into one row of sums per cell, so a single formula is
+    generated instead of 81.
     """
+    def ordered(a: str, b: str) -> str:
+        return _sum_key(*sorted((a, b), key=columns.index))
+
+    cells = F.array(*[
+        F.struct(F.lit(a).alias("col_a"), F.lit(b).alias("col_b"),
+                 F.col(_sum_key(a)).alias("sa"), F.col(_sum_key(b)).alias("sb"),
+                 F.col(ordered(a, a)).alias("saa"), F.col(ordered(b, b)).alias("sbb"),
+                 F.col(ordered(a, b)).alias("sab"))
+        for a in columns for b in columns])
+    long = stats.select("n", F.inline(cells))
     n = F.col("n")
-
-    def centered(a: str, b: str) -> Column:
-        x, y = sorted((a, b), key=columns.index)
-        return (n * F.col(_sum_key(x, y)) - F.col(_sum_key(x)) * F.col(_sum_key(y))).cast("double")
-
-    cells = []
-    for a in columns:
-        for b in columns:
-            if a == b:
-                value = F.lit(1.0)
-            else:
-                va, vb = centered(a, a), centered(b, b)
-                value = F.when((va > 0) & (vb > 0), centered(a, b) / F.sqrt(va * vb))
-            cells.append(F.struct(F.lit(a).alias("col_a"), F.lit(b).alias("col_b"),
-                                  value.cast("double").alias("corr")))
-    return stats.select(F.inline(F.array(*cells)))
+    va = (n * F.col("saa") - F.col("sa") * F.col("sa")).cast("double")
+    vb = (n * F.col("sbb") - F.col("sb") * F.col("sb")).cast("double")
+    cov = (n * F.col("sab") - F.col("sa") * F.col("sb")).cast("double")
+    corr = (F.when(F.col("col_a") == F.col("col_b"), F.lit(1.0))
+            .when((va > 0) & (vb > 0), cov / F.sqrt(va * vb)))
+    return long.select("col_a", "col_b", corr.cast("double").alias("corr"))
 
 
 def correlation_matrix(typed: DataFrame) -> DataFrame:
