@@ -219,9 +219,13 @@ def fit_unit(unit: FitUnit, prepared: DataFrame, grids: dict[str, list[dict[str,
     """Tune (or fit with defaults) one model on the training rows and score the test rows."""
     labelled = prepared.select("*", delay_class(config.REGRESSION_LABEL, unit.width)
                                .alias(config.CLASS_LABEL))
-    tables = model_tables(labelled, unit.width, clamped="features_clamped")
-    tuned = tuning.tune(unit.model_key, tables.train, grids, unit.cross_validation)
-    write_and_read(tuning.score(tuned.model, unit.model_key, tables.test), out_path)
+    inputs = models.model_inputs(labelled, unit.width, "features", "features_clamped").cache()
+    try:
+        train, test = inputs.where(F.col("split") == "train"), inputs.where(F.col("split") == "test")
+        tuned = tuning.tune(unit.model_key, train, grids, unit.cross_validation)
+        tuning.score(tuned.model, unit.model_key, test).write.mode("overwrite").parquet(out_path)
+    finally:
+        inputs.unpersist()
     return UnitResult(unit, tuned, out_path)
 
 
@@ -274,7 +278,9 @@ def run_experiment(flights: DataFrame, catalog: DataFrame, options: RunOptions,
             .write.mode("overwrite").parquet(f"{out_dir}/best_params")
     scores = spark.read.parquet(f"{out_dir}/scores")
     preview(scores).write.mode("overwrite").parquet(f"{out_dir}/preview")
-    return write_and_read(evaluate_scores(scores), f"{out_dir}/evaluation")
+    evaluation = write_and_read(evaluate_scores(scores), f"{out_dir}/evaluation")
+    typed.unpersist()
+    return evaluation
 
 
 def run_delay_experiment(flights: DataFrame, requests: DataFrame, catalog: DataFrame,
