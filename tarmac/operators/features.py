@@ -246,3 +246,36 @@ h AS (SELECT row_id,
 SELECT row_id, CASE WHEN hs % 10 < 7 THEN 'train' ELSE 'test' END AS split,
        CASE WHEN hs % 10 < 7 THEN CAST(hf % 3 AS INTEGER) END AS fold FROM h
 """
+_FEATURE_LIST = "[" + ", ".join(f"CAST(t.{c} AS DOUBLE)" for c in config.FEATURE_COLUMNS) + "]"
+PREPARE_TRAINING_TABLE_SQL = (
+    f"WITH {_TYPED}, r AS (SELECT {_RANGES} FROM typed) "
+    f"SELECT t.row_id, {_FEATURE_LIST} AS featuresB4Scale, t.ArrDelay AS regressionLabel, "
+    f"[{_SCALED}] AS features, {sql_expr.delay_class_sql('t.ArrDelay')} AS classLabel FROM typed t, r")
+_TRAIN = "CAST(('0x' || substr(md5('split:' || CAST(row_id AS VARCHAR)), 1, 8)) AS BIGINT) % 10 < 7"
+_TRAIN_RANGES = ", ".join(f"CAST(min({c}) FILTER (WHERE {_TRAIN}) AS DOUBLE) AS mn{j}, "
+                          f"CAST(max({c}) FILTER (WHERE {_TRAIN}) AS DOUBLE) AS mx{j}"
+                          for j, c in enumerate(config.FEATURE_COLUMNS))
+_CLAMPED = ", ".join(
+    f"least(greatest(CASE WHEN r.mx{j} = r.mn{j} THEN 0.5 ELSE (CAST(t.{c} AS DOUBLE) - r.mn{j}) / "
+    f"(r.mx{j} - r.mn{j}) END, 0.0), 1.0)" for j, c in enumerate(config.FEATURE_COLUMNS))
+SCALE_FROM_TRAINING_ROWS_SQL = (
+    f"WITH {_TYPED}, r AS (SELECT {_TRAIN_RANGES} FROM typed) "
+    f"SELECT t.row_id, CASE WHEN {_TRAIN.replace('row_id', 't.row_id')} THEN 'train' ELSE 'test' END AS split, "
+    f"[{_SCALED}] AS features, [{_CLAMPED}] AS features_clamped FROM typed t, r")
+_INDEXED = ", ".join(f"CAST(v{i}.code AS DOUBLE) AS {c}Index" for i, c in enumerate(config.CATEGORICAL_COLUMNS))
+_JOINS = " ".join(f"JOIN vocab v{i} ON v{i}.column_name = '{c}' AND v{i}.value = t.{c}"
+                  for i, c in enumerate(config.CATEGORICAL_COLUMNS))
+INDEX_CATEGORIES_SQL = (
+    f"WITH {_TYPED}, counts AS (SELECT column_name, value, count(*) AS n_rows FROM ({_STACKED}) "
+    f"GROUP BY column_name, value), vocab AS (SELECT column_name, value, row_number() OVER "
+    f"(PARTITION BY column_name ORDER BY n_rows DESC, value ASC) - 1 AS code FROM counts) "
+    f"SELECT t.row_id, {_INDEXED} FROM typed t {_JOINS}")
+ONE_HOT_ENCODE_SQL = (
+    f"WITH {_TYPED}, counts AS (SELECT column_name, value, count(*) AS n_rows FROM ({_STACKED}) "
+    f"GROUP BY column_name, value), vocab AS (SELECT column_name, value, row_number() OVER "
+    f"(PARTITION BY column_name ORDER BY n_rows DESC, value ASC) - 1 AS code, "
+    f"count(*) OVER (PARTITION BY column_name) AS size FROM counts), "
+    f"stacked AS (" + " UNION ALL ".join(
+        f"SELECT row_id, '{c}' AS column_name, {c} AS value FROM typed" for c in config.CATEGORICAL_COLUMNS)
+    + ") SELECT s.row_id, s.column_name, CAST(v.size AS INTEGER) AS size, CAST(v.code AS INTEGER) AS position "
+      "FROM stacked s JOIN vocab v ON v.column_name = s.column_name AND v.value = s.value")
