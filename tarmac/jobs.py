@@ -386,7 +386,7 @@ def linear_delay_model_report(spark: SparkSession, folder: str) -> DataFrame:
 # --- streams --------------------------------------------------------------------------------
 
 def _stream_result(spark: SparkSession, out: str) -> DataFrame:
-    return spark.read.parquet(f"{out}/result")
+    return stream_flights.latest_result(spark, f"{out}/result").drop("batch_id")
 
 
 def stream_class_counts(spark: SparkSession, folder: str) -> DataFrame:

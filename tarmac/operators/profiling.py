@@ -113,9 +113,9 @@ def explore_table(typed: DataFrame, out_dir: str | None = None) -> DataFrame:
     typed = typed.cache()
     corr = correlation_matrix(typed).cache()
     if out_dir:
-        correlation_heatmap_cells(corr).write.mode("overwrite").parquet(f"{out_dir}/heatmap_cells")
-        delay_scatter_density(typed).write.mode("overwrite").parquet(f"{out_dir}/scatter_density")
-        corr.write.mode("overwrite").parquet(f"{out_dir}/correlation_matrix")
+        correlation_heatmap_cells(corr).write.parquet(f"{out_dir}/heatmap_cells")
+        delay_scatter_density(typed).write.parquet(f"{out_dir}/scatter_density")
+        corr.write.parquet(f"{out_dir}/correlation_matrix")
     return corr
 
 

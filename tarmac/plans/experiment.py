@@ -128,12 +128,12 @@ def preview(scores: DataFrame, n: int = 20) -> DataFrame:
 def save_model(model, path: str) -> None:
     """Persist a fitted model for later scoring."""
     if isinstance(model, models.ClassValueNaiveBayesModel):
-        model.inner.write().overwrite().save(f"{path}/naive_bayes")
+        model.inner.write().save(f"{path}/naive_bayes")
         spark = SparkSession.getActiveSession()
         spark.createDataFrame([(json.dumps(model.classes),)], "classes string").coalesce(1) \
-            .write.mode("overwrite").json(f"{path}/classes")
+            .write.json(f"{path}/classes")
     else:
-        model.write().overwrite().save(path)
+        model.write().save(path)
 
 
 # --- runs -----------------------------------------------------------------------------------
@@ -223,7 +223,7 @@ def fit_unit(unit: FitUnit, prepared: DataFrame, grids: dict[str, list[dict[str,
     try:
         train, test = inputs.where(F.col("split") == "train"), inputs.where(F.col("split") == "test")
         tuned = tuning.tune(unit.model_key, train, grids, unit.cross_validation)
-        tuning.score(tuned.model, unit.model_key, test).write.mode("overwrite").parquet(out_path)
+        tuning.score(tuned.model, unit.model_key, test).write.parquet(out_path)
     finally:
         inputs.unpersist()
     return UnitResult(unit, tuned, out_path)
@@ -261,11 +261,11 @@ def run_experiment(flights: DataFrame, catalog: DataFrame, options: RunOptions,
     selected = preparation.flights_for_years(flights, list(options.years))
     typed = preparation.typed_rows(selected, f"{out_dir}/work")
     profiling.explore_table(typed, f"{out_dir}/profile")
-    profiling.class_counts(typed, options.class_interval).write.mode("overwrite") \
+    profiling.class_counts(typed, options.class_interval).write \
         .parquet(f"{out_dir}/class_counts")
     if not options.model_keys:
         empty = spark.createDataFrame([], EVALUATION_SCHEMA)
-        empty.write.mode("overwrite").parquet(f"{out_dir}/evaluation")
+        empty.write.parquet(f"{out_dir}/evaluation")
         return empty
     prepared = prepare_for_run(typed, f"{out_dir}/work/prepared")
     grids = models.catalog_grids(catalog)
@@ -275,9 +275,9 @@ def run_experiment(flights: DataFrame, catalog: DataFrame, options: RunOptions,
                         grids, parallelism)
     if options.cross_validation:
         tuning.best_params_frame(spark, [r.tuned for r in results]) \
-            .write.mode("overwrite").parquet(f"{out_dir}/best_params")
+            .write.parquet(f"{out_dir}/best_params")
     scores = spark.read.parquet(f"{out_dir}/scores")
-    preview(scores).write.mode("overwrite").parquet(f"{out_dir}/preview")
+    preview(scores).write.parquet(f"{out_dir}/preview")
     evaluation = write_and_read(evaluate_scores(scores), f"{out_dir}/evaluation")
     typed.unpersist()
     return evaluation
@@ -345,7 +345,7 @@ def run_all_requests(flights: DataFrame, requests: DataFrame, catalog: DataFrame
         if isinstance(res, Exception):
             failures.append((path.rsplit("=", 1)[-1], unit.model_key, f"{type(res).__name__}: {res}"[:2000]))
     spark.createDataFrame(failures, "unit_id string, model_key string, reason string") \
-        .write.mode("overwrite").parquet(f"{out_dir}/failures")
+        .write.parquet(f"{out_dir}/failures")
     if len(failures) == len(distinct_units):
         return spark.createDataFrame([], "request_id bigint, " + EVALUATION_SCHEMA)
 
@@ -353,7 +353,7 @@ def run_all_requests(flights: DataFrame, requests: DataFrame, catalog: DataFrame
     unit_metrics = evaluate_scores(scores, ("unit_id", "model_key"))
     report = needs.select("request_id", "unit_id").join(unit_metrics, on="unit_id", how="inner") \
         .select("request_id", "model_key", "metric", "value")
-    report.write.mode("overwrite").partitionBy("request_id").parquet(f"{out_dir}/evaluation")
+    report.write.partitionBy("request_id").parquet(f"{out_dir}/evaluation")
     return spark.read.parquet(f"{out_dir}/evaluation").select(
         F.col("request_id").cast("bigint"), "model_key", "metric", "value")
 
@@ -369,7 +369,7 @@ def assembled_by_load_year(flights: DataFrame, out_path: str) -> DataFrame:
     assembled = typed.select(config.ROW_ID, features.feature_array().alias("featuresB4Scale"),
                              F.col(config.TARGET).alias(config.REGRESSION_LABEL),
                              *features.split_columns(), "load_year")
-    assembled.write.mode("overwrite").partitionBy("load_year").parquet(out_path)
+    assembled.write.partitionBy("load_year").parquet(out_path)
     return flights.sparkSession.read.parquet(out_path)
 
 

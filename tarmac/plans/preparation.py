@@ -75,7 +75,7 @@ def prepare_training_table(flights: DataFrame, width: int = config.DEFAULT_CLASS
     typed = typed_rows(flights, f"{out_dir}/work" if out_dir else None)
     if out_dir:
         profiling.explore_table(typed, f"{out_dir}/profile")
-        profiling.class_counts(typed, width).write.mode("overwrite").parquet(f"{out_dir}/class_counts")
+        profiling.class_counts(typed, width).write.parquet(f"{out_dir}/class_counts")
     prepared = prepare_from_typed(typed, width)
     if out_dir:
         prepared = write_and_read(prepared, f"{out_dir}/prepared")

@@ -26,7 +26,7 @@ def write_and_read(df: DataFrame, path: str, partition_by: tuple[str, ...] = ())
     A lost executor then costs a re-read of this table, not a recomputation of every
     upstream step.
     """
-    writer = df.write.mode("overwrite")
+    writer = df.write
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)

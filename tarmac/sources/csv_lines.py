@@ -108,7 +108,7 @@ def ingest_year_files(lines: DataFrame, years: list[int] | None = None,
     """
     rows = parse_lines(lines, years)
     if out_dir:
-        rows.write.mode("overwrite").partitionBy("file_year").parquet(out_dir)
+        rows.write.partitionBy("file_year").parquet(out_dir)
         rows = lines.sparkSession.read.parquet(out_dir)
     return rows.select("path", "line_no", *config.RAW_COLUMNS)
 

@@ -3,8 +3,9 @@
 Each job is a Structured Streaming query over a folder of Parquet files. Aggregates keep
 their running state in Spark's state store; the query's checkpoint records which input
 files are done and the state after each micro-batch, so a stopped query resumes where it
-left off without losing or double counting a row. Every micro-batch overwrites the result
-table with the complete current aggregate (idempotent when a batch is replayed). Scores
+left off without losing or double counting a row. Every micro-batch writes the complete
+current aggregate to its own ``batch_id`` folder (idempotent when a batch is replayed);
+``latest_result`` reads the newest one. Scores
 are appended through the file sink, which commits each batch exactly once.
 """
 
@@ -20,9 +21,31 @@ from tarmac import config
 from tarmac.operators import cleaning, features, profiling
 
 
+def write_batch_result(df: DataFrame, path: str, batch_id: int) -> None:
+    """Write one micro-batch's complete result to ``path/batch_id=<id>``.
+
+    Only that batch's own folder is replaced, so replaying the batch after a stop rewrites
+    exactly what it wrote before and never touches earlier results.
+    """
+    (df.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(path))
+
+
+def latest_result(spark, path: str) -> DataFrame:
+    """The most recent complete result written by ``write_batch_result`` under ``path``."""
+    jvm = spark.sparkContext._jvm
+    folder = jvm.org.apache.hadoop.fs.Path(path)
+    fs = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    ids = [int(st.getPath().getName().split("=", 1)[1]) for st in fs.listStatus(folder)
+           if st.getPath().getName().startswith("batch_id=")]
+    if not ids:
+        raise FileNotFoundError(f"no result has been written under {path}")
+    return spark.read.parquet(f"{path}/batch_id={max(ids)}")
+
+
 def _overwrite(path: str, shape: Callable[[DataFrame], DataFrame] | None = None):
     def write(batch: DataFrame, batch_id: int) -> None:
-        (shape(batch) if shape else batch).write.mode("overwrite").parquet(path)
+        write_batch_result(shape(batch) if shape else batch, path, batch_id)
     return write
 
 

@@ -16,6 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tarmac import config
 from tarmac.operators import metrics
+from tarmac.streaming.flights import write_batch_result
 
 
 def _sufficient_statistics(scores: DataFrame, regression_keys: list[str],
@@ -60,8 +61,8 @@ def start_model_metrics(scores: DataFrame, catalog: DataFrame, out_dir: str,
 
     def write(batch: DataFrame, batch_id: int) -> None:
         batch = batch.cache()
-        batch.write.mode("overwrite").parquet(f"{out_dir}/statistics")
-        metrics_from_statistics(batch).write.mode("overwrite").parquet(f"{out_dir}/result")
+        write_batch_result(batch, f"{out_dir}/statistics", batch_id)
+        write_batch_result(metrics_from_statistics(batch), f"{out_dir}/result", batch_id)
         batch.unpersist()
 
     writer = (stats.writeStream.outputMode("complete").foreachBatch(write)
