@@ -4,16 +4,19 @@ In suffix order, all places where the same ``min_bytes`` bytes start stand next
 place has an earlier match of that length exactly if a smaller position stands before or after it
 in its run, so its longest previous factor reaches ``min_bytes`` unless it is the run's smallest
 position. A complete suffix array takes several times the space of the text, and most of it would
-describe text that occurs once. So the runs are found in three steps, each exact:
-
-1. Anchors. Of the short byte strings inside each stretch of ``min_bytes`` bytes, the one with the
-   smallest hash is the stretch's anchor. Equal stretches have equal anchors, so text whose anchor
-   occurs once has no match. One anchor speaks for all neighbouring stretches that share it.
-2. Contexts. Anchors that agree on all the text of their stretches are copies of one another as a
-   whole, which settles the inside of repeated passages with one row for hundreds of bytes.
-3. Suffixes. Where an anchor occurs in different contexts, which happens at the ends of passages,
-   every suffix is named by a fingerprint of its first ``min_bytes`` bytes and the runs of equal
-   names are formed, with one representative for each context.
+describe text that occurs once. So places are first taken together:
+
+1. Of the short byte strings inside each stretch of ``min_bytes`` bytes, the one with the smallest
+   hash is the stretch's anchor. Equal stretches have equal anchors, so neighbouring starts with
+   the same anchor form one group with a core, the bytes that all its stretches share.
+2. A group whose core occurs once has no match. Groups that agree on all bytes of their stretches
+   match as a whole, which settles the inside of repeated passages with one row for hundreds of
+   bytes. One of them goes on to represent the others.
+3. Groups that share the core but not the rest, which lie at the ends of repeated passages, are
+   split into smaller groups with longer cores and judged again, down to single places. There the
+   core is the stretch itself, and equal cores form the runs of the suffix order.
+
+Bytes are compared by 64-bit fingerprints of the core and of the whole together.
 """
 
 from __future__ import annotations
@@ -25,12 +28,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tarmac.llm.text import read_documents, utf8_texts
+from tarmac.llm.text import read_documents, record_batch, utf8_texts
 from tarmac.session import run_folder, write_and_read
 
 MIN_BYTES = 400
 ANCHOR_BYTES = 64
 
+# Most places in a group, step by step; the first groups are as wide as the anchor allows.
+GROUP_SIZES = (48, 7, 1)
+
 _BLOCK = 1 << 19  # starts handled at a time, so that long texts need little memory
 _PLACE = np.uint64((1 << 20) - 1)
 _BASE = 0x9E3779B97F4A7C15
@@ -82,34 +88,45 @@ def _smallest_in_window(values: np.ndarray, size: int) -> np.ndarray:
     return np.minimum(after[:len(values) - size + 1], before[size - 1:len(values)])
 
 
-def anchor_stretches(text: bytes, min_bytes: int, anchor_bytes: int) -> Iterator[tuple[np.ndarray, ...]]:
-    """``start, count, anchor, context`` arrays: ``count`` neighbouring starts that share an anchor.
+def _groups(hashes: BlockHashes, start: np.ndarray, count: np.ndarray, anchor: np.ndarray, size: int,
+            min_bytes: int) -> tuple[np.ndarray, np.ndarray]:
+    """``core`` and ``whole`` fingerprints of groups of starts that lie 0 to ``size`` - 1 places apart.
+
+    Groups are laid out by their distance to the anchor, so equal stretches fall in equal groups.
+    """
+    step = (anchor - start) // size
+    last = anchor - step * size
+    core = _scramble(hashes.between(last, last - size + 1 + min_bytes) ^ _scramble(step.astype(np.uint64)))
+    shape = _scramble(((anchor - start) << 32 | count).astype(np.uint64))
+    whole = _scramble(hashes.between(start, start + count - 1 + min_bytes) ^ shape)
+    return core.view(np.int64), whole.view(np.int64)
+
+
+def anchored_groups(text: bytes, min_bytes: int, anchor_bytes: int) -> Iterator[tuple[np.ndarray, ...]]:
+    """``start, count, anchor, core, whole`` arrays: ``count`` neighbouring starts share each anchor.
 
-    ``anchor`` identifies the anchor's bytes, ``context`` all bytes of those stretches and where the
-    anchor lies in them. Of equal anchors in a stretch the first counts, in every copy alike.
+    Of equal anchors in a stretch the first counts, in every copy alike.
     """
-    data = np.frombuffer(text, np.uint8)
+    data, size = np.frombuffer(text, np.uint8), min_bytes - anchor_bytes + 1
     for first in range(0, len(data) - min_bytes + 1, _BLOCK):
         hashes = BlockHashes(data[first:first + _BLOCK + min_bytes - 1])
         grams = hashes.each(anchor_bytes)
         ranked = (grams & ~_PLACE) | np.arange(len(grams), dtype=np.uint64)
-        chosen = (_smallest_in_window(ranked, min_bytes - anchor_bytes + 1) & _PLACE).astype(np.int64)
+        chosen = (_smallest_in_window(ranked, size) & _PLACE).astype(np.int64)
         start = np.r_[0, np.flatnonzero(np.diff(chosen)) + 1]
         count = np.diff(np.r_[start, len(chosen)])
         anchor = chosen[start]
-        shape = _scramble(((anchor - start) << 32 | count).astype(np.uint64))
-        context = _scramble(hashes.between(start, start + count - 1 + min_bytes) ^ shape)
-        yield start + first, count, grams[anchor].view(np.int64), context.view(np.int64)
-
+        yield start + first, count, anchor + first, *_groups(hashes, start, count, anchor, size, min_bytes)
 
-def suffix_names(text: bytes, start: int, count: int, min_bytes: int) -> np.ndarray:
-    """Fingerprints of the first ``min_bytes`` bytes of ``count`` neighbouring suffixes."""
-    data = np.frombuffer(text, np.uint8)[start:start + count - 1 + min_bytes]
-    return BlockHashes(data).each(min_bytes).view(np.int64)
 
-
-def _numbers(*columns: tuple[str, np.ndarray]) -> pa.RecordBatch:
-    return pa.RecordBatch.from_arrays([pa.array(c) for _, c in columns], names=[n for n, _ in columns])
+def split_groups(text: bytes, groups: list[dict], anchor: int, size: int, min_bytes: int) -> tuple[np.ndarray, ...]:
+    """The groups ``{start, count}`` of one anchor split to ``size`` places: ``start, count, core, whole``."""
+    places = np.concatenate([np.arange(g["start"], g["start"] + g["count"]) for g in groups])
+    own = np.repeat(np.arange(len(groups)), [g["count"] for g in groups])
+    begins = np.r_[0, np.flatnonzero((np.diff((anchor - places) // size) != 0) | (np.diff(own) != 0)) + 1]
+    start, count = places[begins], np.diff(np.r_[begins, len(places)])
+    hashes = BlockHashes(np.frombuffer(text, np.uint8))
+    return start, count, *_groups(hashes, start, count, np.full(len(start), anchor), size, min_bytes)
 
 
 ROW = ["row_id", "row_hash"]
@@ -122,56 +139,81 @@ def _with_row(docs: DataFrame) -> DataFrame:
                        F.xxhash64("text").alias("row_hash"))
 
 
+GROUPS = "row_id long, row_hash long, anchor long, start long, count long, core long, whole long"
+EXCERPTS = pa.schema([("row_id", pa.int64()), ("row_hash", pa.int64()), ("anchor", pa.int64()), ("from", pa.int64()),
+                      ("excerpt", pa.binary()), ("groups", pa.list_(pa.struct([("start", pa.int64()),
+                                                                               ("count", pa.int64())])))])
+GROUP_NAMES = [column.split()[0] for column in GROUPS.split(", ")]
+
+
+def _columns(found: list[tuple[tuple, tuple[np.ndarray, ...]]]) -> Iterator[pa.RecordBatch]:
+    """One batch of ``(values repeated on each row, columns)``."""
+    if found:
+        sizes = [len(columns[0]) for _, columns in found]
+        keys = [np.repeat(np.array(k, np.int64), sizes) for k in zip(*(key for key, _ in found))]
+        rest = [np.concatenate(c) for c in zip(*(columns for _, columns in found))]
+        yield pa.RecordBatch.from_arrays([pa.array(c) for c in keys + rest], names=GROUP_NAMES)
+
+
+def _judge(groups: DataFrame, keep_first: bool) -> tuple[DataFrame, DataFrame]:
+    """Groups that match as a whole, and those that are still open, one for each set of equals."""
+    kinds = groups.groupBy("core", "whole").agg(
+        F.count("*").alias("places"), F.min(F.struct(*ROW, "start", "count", "anchor")).alias("first"))
+    copied = kinds.filter("places > 1").select("core", "whole", "first")
+    matched = groups.join(copied, ["core", "whole"])
+    if keep_first:
+        matched = matched.filter(F.struct(*ROW, "start") != F.struct("first.row_id", "first.row_hash", "first.start"))
+    several = kinds.groupBy("core").agg(F.count("*").alias("n")).filter("n > 1").select("core")
+    return matched.select(*ROW, "start", "count"), kinds.join(several, "core").select("first.*")
+
+
 def repeated_spans(rows: DataFrame, min_bytes: int, anchor_bytes: int, keep_first: bool) -> DataFrame:
     """``row_id, row_hash, spans``: byte ranges of each row's text that its repeated stretches cover."""
-    def find_anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def anchored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            keys = zip(*(batch.column(c).to_numpy() for c in ROW))
-            found = [(key, a) for key, text in zip(keys, utf8_texts(batch, "row_text"))
-                     for a in anchor_stretches(text, min_bytes, anchor_bytes)]
-            if found:
-                sizes = [len(a[0]) for _, a in found]
-                ids, hashes = (np.repeat(np.array([key[i] for key, _ in found], np.int64), sizes) for i in (0, 1))
-                start, count, anchor, context = (np.concatenate([a[i] for _, a in found]) for i in range(4))
-                yield _numbers(("row_id", ids), ("row_hash", hashes), ("start", start), ("count", count),
-                               ("anchor", anchor), ("context", context))
-
-    def name_suffixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            keys = zip(*(batch.column(c).to_pylist() for c in ROW))
+            yield from _columns([
+                (key, (anchor, start, count, core, whole)) for key, text in zip(keys, utf8_texts(batch, "row_text"))
+                for start, count, anchor, core, whole in anchored_groups(text, min_bytes, anchor_bytes)])
+
+    def excerpts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            keys = zip(*(batch.column(c).to_numpy() for c in ROW))
-            for (row_id, row_hash), text, asked in zip(keys, utf8_texts(batch, "row_text"),
-                                                       batch.column("asked").to_pylist()):
-                names = [suffix_names(text, a["start"], a["count"], min_bytes) for a in asked]
-                counts = [a["count"] for a in asked]
-                start = np.concatenate([np.arange(a["start"], a["start"] + a["count"]) for a in asked])
-                yield _numbers(("row_id", np.full(len(start), row_id)), ("row_hash", np.full(len(start), row_hash)),
-                               ("start", start), ("anchor", np.repeat([a["anchor"] for a in asked], counts)),
-                               ("name", np.concatenate(names)))
+            found = [(row_id, row_hash, a["anchor"], a["start"], text[a["start"]:a["start"] + a["count"] - 1 + min_bytes],
+                      [{"start": a["start"], "count": a["count"]}])
+                     for row_id, row_hash, text, asked in zip(*(batch.column(c).to_pylist() for c in ROW),
+                                                              utf8_texts(batch, "row_text"),
+                                                              batch.column("asked").to_pylist()) for a in asked]
+            yield record_batch(found, EXCERPTS)
+
+    def split(size: int):
+        def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                found = []
+                for r in batch.to_pylist():
+                    at = r["from"]
+                    start, *others = split_groups(
+                        r["excerpt"], [{"start": g["start"] - at, "count": g["count"]} for g in r["groups"]],
+                        r["anchor"] - at, size, min_bytes)
+                    found.append(((r["row_id"], r["row_hash"], r["anchor"]), (start + at, *others)))
+                yield from _columns(found)
+        return apply
 
     folder = run_folder(rows.sparkSession, "suffix_dedup")
-    stretches = write_and_read(rows.select(*ROW, "row_text").mapInArrow(
-        find_anchors, "row_id long, row_hash long, start long, count long, anchor long, context long"),
-        f"{folder}/stretches")
-    place = F.struct("row_id", "row_hash", "start")
-
-    contexts = stretches.groupBy("anchor", "context").agg(
-        F.count("*").alias("places"), F.min(F.struct("row_id", "row_hash", "start", "count")).alias("first"))
-    copied = contexts.filter("places > 1").select("anchor", "context", F.struct(
-        "first.row_id", "first.row_hash", "first.start").alias("first"))
-    inside = stretches.join(copied, ["anchor", "context"])
-
-    several = contexts.groupBy("anchor").agg(F.count("*").alias("n")).filter("n > 1").select("anchor")
-    asked = contexts.join(several, "anchor").select("anchor", "first.*").groupBy(*ROW).agg(
-        F.collect_list(F.struct("start", "count", "anchor")).alias("asked"))
-    suffixes = rows.join(asked, ROW).mapInArrow(
-        name_suffixes, "row_id long, row_hash long, start long, anchor long, name long")
-    runs = suffixes.groupBy("anchor", "name").agg(F.count("*").alias("n"), F.min(place).alias("first")).filter("n > 1")
-    at_ends = suffixes.join(runs.drop("n"), ["anchor", "name"]).withColumn("count", F.lit(1))
-
-    found = inside.select(*ROW, "start", "count", "first").union(at_ends.select(*ROW, "start", "count", "first"))
-    if keep_first:
-        found = found.filter(place != F.col("first"))
-    return found.groupBy(*ROW).agg(F.collect_list(F.struct(
+    groups = write_and_read(rows.select(*ROW, "row_text").mapInArrow(anchored, GROUPS), f"{folder}/groups")
+    matched, still_open = _judge(groups, keep_first)
+    asked = still_open.groupBy(*ROW).agg(F.collect_list(F.struct("start", "count", "anchor")).alias("asked"))
+    texts = write_and_read(rows.select(*ROW, "row_text").join(asked, ROW).mapInArrow(
+        excerpts, "row_id long, row_hash long, anchor long, from long, excerpt binary, "
+                  "groups array<struct<start:long,count:long>>"), f"{folder}/excerpts")
+    ask = texts
+    for size in GROUP_SIZES:
+        groups = write_and_read(ask.mapInArrow(split(size), GROUPS), f"{folder}/groups_{size}")
+        more, still_open = _judge(groups, keep_first)
+        matched = matched.union(more)
+        # Excerpts of one anchor in one text may overlap, but each place lies in one of them only.
+        ask = texts.drop("groups").join(still_open.groupBy(*ROW, "anchor").agg(
+            F.collect_list(F.struct("start", "count")).alias("groups")), [*ROW, "anchor"])
+    return matched.groupBy(*ROW).agg(F.collect_list(F.struct(
         "start", (F.col("start") + F.col("count") - 1 + min_bytes).alias("stop"))).alias("spans"))
 
 
