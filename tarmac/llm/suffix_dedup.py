@@ -28,6 +28,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tarmac.llm.hashing import BlockHashes, scramble, smallest_in_window
 from tarmac.llm.text import read_documents, record_batch, utf8_texts
 from tarmac.session import run_folder, write_and_read
 
@@ -39,53 +40,6 @@ GROUP_SIZES = (48, 7, 1)
 
 _BLOCK = 1 << 19  # starts handled at a time, so that long texts need little memory
 _PLACE = np.uint64((1 << 20) - 1)
-_BASE = 0x9E3779B97F4A7C15
-
-
-def _scramble(x: np.ndarray) -> np.ndarray:
-    """A one-to-one mix of 64-bit integers after which every bit depends on all of them."""
-    x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
-    x = (x ^ (x >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
-    return x ^ (x >> np.uint64(31))
-
-
-_LETTERS = _scramble(np.arange(1, 257, dtype=np.uint64) * np.uint64(_BASE))
-
-
-class _Powers:
-    """Powers of the hash base and of its inverse, grown to the longest block met."""
-
-    up = down = np.ones(1, np.uint64)
-
-    @classmethod
-    def to(cls, n: int) -> tuple[np.ndarray, np.ndarray]:
-        if len(cls.up) < n:
-            cls.up, cls.down = (np.cumprod(np.r_[np.uint64(1), np.full(n - 1, b, np.uint64)])
-                                for b in (_BASE, pow(_BASE, -1, 1 << 64)))
-        return cls.up[:n], cls.down[:n]
-
-
-class BlockHashes:
-    """Fingerprints of any byte string inside a block; equal strings have equal ones."""
-
-    def __init__(self, block: np.ndarray):
-        up, self._down = _Powers.to(len(block) + 1)
-        self._sums = np.r_[np.uint64(0), np.cumsum(_LETTERS[block] * up[:-1])]
-
-    def between(self, start: np.ndarray | slice, stop: np.ndarray | slice) -> np.ndarray:
-        return _scramble((self._sums[stop] - self._sums[start]) * self._down[start])
-
-    def each(self, length: int) -> np.ndarray:
-        """Fingerprints of the strings of ``length`` bytes at every position."""
-        return self.between(slice(0, len(self._sums) - length), slice(length, None))
-
-
-def _smallest_in_window(values: np.ndarray, size: int) -> np.ndarray:
-    """The minimum of every ``size`` neighbouring values."""
-    full = np.r_[values, np.full(-len(values) % size, ~np.uint64(0))].reshape(-1, size)
-    before = np.minimum.accumulate(full, axis=1).ravel()
-    after = np.minimum.accumulate(full[:, ::-1], axis=1)[:, ::-1].ravel()
-    return np.minimum(after[:len(values) - size + 1], before[size - 1:len(values)])
 
 
 def _groups(hashes: BlockHashes, start: np.ndarray, count: np.ndarray, anchor: np.ndarray, size: int,
@@ -96,9 +50,9 @@ def _groups(hashes: BlockHashes, start: np.ndarray, count: np.ndarray, anchor: n
     """
     step = (anchor - start) // size
     last = anchor - step * size
-    core = _scramble(hashes.between(last, last - size + 1 + min_bytes) ^ _scramble(step.astype(np.uint64)))
-    shape = _scramble(((anchor - start) << 32 | count).astype(np.uint64))
-    whole = _scramble(hashes.between(start, start + count - 1 + min_bytes) ^ shape)
+    core = scramble(hashes.between(last, last - size + 1 + min_bytes) ^ scramble(step.astype(np.uint64)))
+    shape = scramble(((anchor - start) << 32 | count).astype(np.uint64))
+    whole = scramble(hashes.between(start, start + count - 1 + min_bytes) ^ shape)
     return core.view(np.int64), whole.view(np.int64)
 
 
@@ -112,7 +66,7 @@ def anchored_groups(text: bytes, min_bytes: int, anchor_bytes: int) -> Iterator[
         hashes = BlockHashes(data[first:first + _BLOCK + min_bytes - 1])
         grams = hashes.each(anchor_bytes)
         ranked = (grams & ~_PLACE) | np.arange(len(grams), dtype=np.uint64)
-        chosen = (_smallest_in_window(ranked, size) & _PLACE).astype(np.int64)
+        chosen = (smallest_in_window(ranked, size) & _PLACE).astype(np.int64)
         start = np.r_[0, np.flatnonzero(np.diff(chosen)) + 1]
         count = np.diff(np.r_[start, len(chosen)])
         anchor = chosen[start]
@@ -155,10 +109,14 @@ def _columns(found: list[tuple[tuple, tuple[np.ndarray, ...]]]) -> Iterator[pa.R
         yield pa.RecordBatch.from_arrays([pa.array(c) for c in keys + rest], names=GROUP_NAMES)
 
 
-def _judge(groups: DataFrame, keep_first: bool) -> tuple[DataFrame, DataFrame]:
-    """Groups that match as a whole, and those that are still open, one for each set of equals."""
-    kinds = groups.groupBy("core", "whole").agg(
-        F.count("*").alias("places"), F.min(F.struct(*ROW, "start", "count", "anchor")).alias("first"))
+def _judge(groups: DataFrame, keep_first: bool, path: str) -> tuple[DataFrame, DataFrame]:
+    """Groups that match as a whole, and those that are still open, one for each set of equals.
+
+    The sets are written to ``path`` first. The join with them then starts from two plain shuffles,
+    which Spark splits where a passage has very many copies.
+    """
+    kinds = write_and_read(groups.groupBy("core", "whole").agg(
+        F.count("*").alias("places"), F.min(F.struct(*ROW, "start", "count", "anchor")).alias("first")), path)
     copied = kinds.filter("places > 1").select("core", "whole", "first")
     matched = groups.join(copied, ["core", "whole"])
     if keep_first:
@@ -200,7 +158,7 @@ def repeated_spans(rows: DataFrame, min_bytes: int, anchor_bytes: int, keep_firs
 
     folder = run_folder(rows.sparkSession, "suffix_dedup")
     groups = write_and_read(rows.select(*ROW, "row_text").mapInArrow(anchored, GROUPS), f"{folder}/groups")
-    matched, still_open = _judge(groups, keep_first)
+    matched, still_open = _judge(groups, keep_first, f"{folder}/sets")
     asked = still_open.groupBy(*ROW).agg(F.collect_list(F.struct("start", "count", "anchor")).alias("asked"))
     texts = write_and_read(rows.select(*ROW, "row_text").join(asked, ROW).mapInArrow(
         excerpts, "row_id long, row_hash long, anchor long, from long, excerpt binary, "
@@ -208,7 +166,7 @@ def repeated_spans(rows: DataFrame, min_bytes: int, anchor_bytes: int, keep_firs
     ask = texts
     for size in GROUP_SIZES:
         groups = write_and_read(ask.mapInArrow(split(size), GROUPS), f"{folder}/groups_{size}")
-        more, still_open = _judge(groups, keep_first)
+        more, still_open = _judge(groups, keep_first, f"{folder}/sets_{size}")
         matched = matched.union(more)
         # Excerpts of one anchor in one text may overlap, but each place lies in one of them only.
         ask = texts.drop("groups").join(still_open.groupBy(*ROW, "anchor").agg(
