@@ -12,18 +12,27 @@ def _neighbours(links: DataFrame) -> DataFrame:
     return links.select("a", "b").union(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
 
 
+def dealt_anew(table: DataFrame, key: str) -> DataFrame:
+    """``table`` after a shuffle of its own, so that a join on ``key`` starts from two plain shuffles.
+
+    Spark splits a key with very many rows only in such joins, not where one side was just grouped
+    by the same key.
+    """
+    return table.repartition(F.xxhash64(F.lit("deal"), key))
+
+
 def _large_star(links: DataFrame) -> DataFrame:
     """Tie every larger neighbour of a node to the node's smallest neighbour (or the node itself)."""
     around = _neighbours(links)
     least = around.groupBy("a").agg(F.min("b").alias("least")).select("a", F.least("a", "least").alias("least"))
-    return around.filter("b > a").join(least, "a").select(F.col("b").alias("a"), F.col("least").alias("b"))
+    return around.filter("b > a").join(dealt_anew(least, "a"), "a").select(F.col("b").alias("a"), F.col("least").alias("b"))
 
 
 def _small_star(links: DataFrame) -> DataFrame:
     """Tie a node and its smaller neighbours to the smallest of them."""
     down = links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
     least = down.groupBy("a").agg(F.min("b").alias("least"))
-    others = down.join(least, "a").filter("b > least").select(F.col("b").alias("a"), F.col("least").alias("b"))
+    others = down.join(dealt_anew(least, "a"), "a").filter("b > least").select(F.col("b").alias("a"), F.col("least").alias("b"))
     return others.union(least.select("a", F.col("least").alias("b")))
 
 

@@ -22,7 +22,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tarmac.llm.components import label_components
+from tarmac.llm.components import dealt_anew, label_components
 from tarmac.llm.text import per_text, read_documents
 from tarmac.session import run_folder, write_and_read
 
@@ -109,10 +109,12 @@ def near_links(fingerprints: DataFrame, max_distance: int = MAX_DISTANCE) -> Dat
     """
     if not 0 <= max_distance <= 3:
         raise ValueError("two halves with one free bit each cover distances of 0 to 3")
-    variants = half_variants(fingerprints)
+    # 64 rows for each fingerprint: spread the few bytes they come from over all tasks first.
+    tasks = int(fingerprints.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    variants = half_variants(fingerprints.repartition(tasks, "bits"))
     shared = variants.groupBy("key").agg(F.count("*").alias("n")).filter("n > 1").select(
         "key", F.ceil(F.col("n") / BLOCK).cast("int").alias("blocks"))
-    groups = variants.join(shared, "key").withColumn("own", F.expr("pmod(xxhash64(bits), blocks)")).select(
+    groups = variants.join(dealt_anew(shared, "key"), "key").withColumn("own", F.expr("pmod(xxhash64(bits), blocks)")).select(
         "key", "bits", "own", F.explode(F.expr("sequence(0L, blocks - 1L)")).alias("other")
     ).select("key", F.least("own", "other").alias("first"), F.greatest("own", "other").alias("second"),
              F.when(F.expr("own <= other"), F.col("bits")).alias("left"),
@@ -141,11 +143,14 @@ def near_groups(docs: DataFrame, shingle_words: int = SHINGLE_WORDS,
     folder = run_folder(docs.sparkSession, "simhash")
     prints = write_and_read(docs.select("doc_id", fingerprint(docs["text"], shingle_words).alias("bits")),
                             f"{folder}/fingerprints")
-    groups = label_components(near_links(prints.select("bits").distinct(), max_distance))
-    labelled = prints.join(groups, prints["bits"] == groups["node"], "left").select(
-        "doc_id", "bits", F.coalesce("component", "bits").alias("component"))
-    smallest = labelled.groupBy("component").agg(F.min("doc_id").alias("component_id"))
-    return labelled.join(smallest, "component").select("doc_id", "bits", "component_id")
+    kinds = write_and_read(prints.groupBy("bits").agg(F.min("doc_id").alias("least")), f"{folder}/kinds")
+    components = label_components(near_links(kinds.select("bits"), max_distance))
+    labelled = kinds.join(components, kinds["bits"] == components["node"], "left").select(
+        "bits", "least", F.coalesce("component", "bits").alias("component"))
+    smallest = labelled.groupBy("component").agg(F.min("least").alias("component_id"))
+    groups = write_and_read(labelled.join(dealt_anew(smallest, "component"), "component").select(
+        "bits", "component_id"), f"{folder}/groups")
+    return prints.join(groups, "bits").select("doc_id", "bits", "component_id")
 
 
 def drop_near_copies(docs: DataFrame, shingle_words: int = SHINGLE_WORDS,
