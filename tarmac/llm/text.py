@@ -38,7 +38,8 @@ def per_text(measure: Callable[[bytes], tuple], returns: str, text: Column | str
 
 
 ARROW_TYPES = {"long": pa.int64(), "int": pa.int32(), "double": pa.float64(), "boolean": pa.bool_(),
-               "string": pa.string(), "binary": pa.binary()}
+               "string": pa.string(), "binary": pa.binary(),
+               "array<double>": pa.list_(pa.float64())}
 
 
 def arrow_struct(ddl: str) -> pa.StructType:
