@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import re
 from collections.abc import Iterable, Iterator
+from functools import lru_cache
 
 import numpy as np
 import regex
@@ -72,6 +73,12 @@ class TextEncoder:
         return np.frombuffer(b"".join(map(self._part, _parts(text))), "<u4")
 
 
+@lru_cache(maxsize=1)
+def shared_encoder(tokenizer_file: str) -> TextEncoder:
+    """The encoder of this process, which keeps its memory from one group of texts to the next."""
+    return TextEncoder(tokenizer_file)
+
+
 def encoded(texts: Iterable[str | None], encoder: TextEncoder, end_id: int) -> Iterator[np.ndarray]:
     """Ids of each text followed by ``end_id``; a NULL text is empty."""
     for text in texts:

@@ -175,25 +175,42 @@ def repeated_spans(rows: DataFrame, min_bytes: int, anchor_bytes: int, keep_firs
         "start", (F.col("start") + F.col("count") - 1 + min_bytes).alias("stop"))).alias("spans"))
 
 
-def cut_spans(text: bytes, spans: list[dict]) -> tuple[bytes, list[dict]]:
-    """The bytes outside all spans, and the spans merged into maximal runs."""
+def merge_spans(spans: list[dict]) -> list[dict]:
+    """The spans as maximal runs, in order."""
     merged: list[dict] = []
     for span in sorted(spans, key=lambda s: s["start"]):
         if merged and span["start"] <= merged[-1]["stop"]:
             merged[-1]["stop"] = max(merged[-1]["stop"], span["stop"])
         else:
             merged.append(dict(span))
-    edges = [0, *(e for s in merged for e in (s["start"], s["stop"])), len(text)]
-    return b"".join(text[a:b] for a, b in zip(edges[::2], edges[1::2])), merged
+    return merged
 
 
+def outside(text: bytes, spans: list[dict]) -> list[bytes]:
+    """The parts of the text that lie outside merged spans."""
+    edges = [0, *(e for s in spans for e in (s["start"], s["stop"])), len(text)]
+    return [text[a:b] for a, b in zip(edges[::2], edges[1::2])]
+
+
+SPANS = "array<struct<start:long,stop:long>>"
 CUT = pa.struct([("kept", pa.binary()), ("removed", pa.list_(pa.struct([("start", pa.int64()), ("stop", pa.int64())])))])
 
 
 def _cut(texts: pa.Array, spans: pa.Array) -> pa.Array:
-    whole = utf8_texts(pa.record_batch([texts], names=["text"]))
-    return pa.array([dict(zip(("kept", "removed"), cut_spans(t, s or []))) for t, s in zip(whole, spans.to_pylist())],
-                    type=CUT)
+    rows = [(text, merge_spans(found or [])) for text, found in zip(
+        utf8_texts(pa.record_batch([texts], names=["text"])), spans.to_pylist())]
+    return pa.array([{"kept": b"".join(outside(text, found)), "removed": found} for text, found in rows], type=CUT)
+
+
+def _cut_text(texts: pa.Array, spans: pa.Array) -> pa.Array:
+    """The texts without the spans; a character that a span cuts in two goes as a whole."""
+    return pa.array(["".join(part.decode(errors="ignore") for part in outside((text or "").encode(), merge_spans(found)))
+                     for text, found in zip(texts.to_pylist(), spans.to_pylist())], pa.string())
+
+
+def _with_spans(docs: DataFrame, min_bytes: int, anchor_bytes: int, keep_first: bool) -> DataFrame:
+    rows = _with_row(docs)
+    return rows.join(repeated_spans(rows, min_bytes, anchor_bytes, keep_first), ROW, "left")
 
 
 def remove_repeats(docs: DataFrame, min_bytes: int = MIN_BYTES, anchor_bytes: int = ANCHOR_BYTES,
@@ -206,11 +223,17 @@ def remove_repeats(docs: DataFrame, min_bytes: int = MIN_BYTES, anchor_bytes: in
     short texts lose nothing. Rows that share both id and text count as one text in ``keep_first``
     and as copies otherwise. An empty table gives an empty table; ``doc`` keeps every column.
     """
-    rows = _with_row(docs)
-    spans = repeated_spans(rows, min_bytes, anchor_bytes, keep_first)
-    return rows.join(spans, ROW, "left").select(
-        "doc", F.arrow_udf(_cut, "struct<kept:binary,removed:array<struct<start:long,stop:long>>>")(
-            "row_text", "spans").alias("cut")).select("doc", "cut.*")
+    return _with_spans(docs, min_bytes, anchor_bytes, keep_first).select(
+        "doc", F.arrow_udf(_cut, f"struct<kept:binary,removed:{SPANS}>")("row_text", "spans").alias("cut")
+    ).select("doc", "cut.*")
+
+
+def cut_repeats(docs: DataFrame, min_bytes: int = MIN_BYTES, anchor_bytes: int = ANCHOR_BYTES // 2) -> DataFrame:
+    """``docs`` with later copies of repeated passages cut out of ``text``, as above; rows all stay."""
+    found = _with_spans(docs, min_bytes, anchor_bytes, keep_first=True)
+    text = F.when(F.col("spans").isNull(), F.col("row_text")).otherwise(
+        F.arrow_udf(_cut_text, "string")("row_text", F.coalesce("spans", F.array().cast(SPANS))))
+    return found.select(F.col("doc").withField("text", text).alias("doc")).select("doc.*")
 
 
 def document_repeats(spark: SparkSession, folder: str) -> DataFrame:
