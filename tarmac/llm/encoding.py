@@ -4,24 +4,25 @@ from __future__ import annotations
 
 import os
 import re
+from array import array
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
 
 import numpy as np
 import regex
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
 
-# Where a byte-level tokenizer cuts a text into words before merging bytes within each.
-WORDS = regex.compile(
+# Where a byte-level tokenizer cuts a text into pieces before merging bytes within each.
+PIECES = regex.compile(
     r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""")
-# The same cuts, found in half the time, for texts of these characters only: among them the
-# standard library's \w and \d agree with letters and numbers.
+# The same cuts, found in half the time, for texts of these characters only.
 PLAIN = re.compile(r"[\t\n\r -~À-ÿ]*+")
-PLAIN_WORDS = re.compile(
-    r"""'(?:[stmd]|re|ve|ll)| ?[^\W\d_]+| ?\d+| ?(?:[^\s\w]|_)+|\s+(?!\S)|\s+""")
-# A single blank between other characters always starts a word, so long texts are cut there.
+PLAIN_PIECES = re.compile(
+    r"""'(?:[stmd]|re|ve|ll)| ?[A-Za-zÀ-ÖØ-öø-ÿ]+| ?[0-9]+| ?[^\sA-Za-zÀ-ÖØ-öø-ÿ0-9]+|\s+(?!\S)|\s+""")
+# A single blank between other characters always starts a piece, so long texts are cut there.
 SAFE_CUT = regex.compile(r"(?<=\S) (?=\S)")
 PART_CHARS = 1 << 19
 
@@ -39,38 +40,42 @@ def _parts(text: str) -> Iterator[str]:
     yield text[start:]
 
 
-class TextEncoder:
-    """Encodes texts word by word and remembers the ids of words it has seen.
-
-    Words are merged independently of each other, so joining their ids gives the ids of the text.
-    Prose repeats its words, which makes this several times as fast as encoding every text anew.
-    Special tokens written out in a text are ordinary text. The memory holds ``memory_bytes`` of
-    words and ids at most; beyond that it starts afresh.
-    """
+class _Pieces(dict):
+    """Ids of pieces, as little-endian unsigned 32-bit integers; it starts afresh when it is full."""
 
-    def __init__(self, tokenizer_file: str, memory_bytes: int = 24_000_000):
+    def __init__(self, tokenizer_file: str, most: int = 1_200_000, longest: int = 48):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = Tokenizer.from_file(tokenizer_file)
         self._tokenizer.encode_special_tokens = True
-        self._memory_bytes = memory_bytes
-        self._known: dict[str, bytes] = {}
-        self._used = 0
-
-    def _part(self, text: str) -> bytes:
-        words = (PLAIN_WORDS if PLAIN.fullmatch(text) else WORDS).findall(text)
-        known = self._known
-        if new := [w for w in dict.fromkeys(words) if w not in known]:
-            for word, found in zip(new, self._tokenizer.encode_batch(new, add_special_tokens=False)):
-                known[word] = np.array(found.ids, "<u4").tobytes()
-                self._used += len(word) + len(known[word])
-        ids = b"".join(map(known.__getitem__, words))
-        if self._used > self._memory_bytes:
-            self._known, self._used = {}, 0
+        self._tokenizer.pre_tokenizer = ByteLevel(add_prefix_space=False, use_regex=False)  # pieces are cut already
+        self._most, self._longest = most, longest
+
+    def __missing__(self, piece: str) -> bytes:
+        ids = array("I", self._tokenizer.encode(piece, add_special_tokens=False).ids).tobytes()
+        if len(piece) <= self._longest:
+            if len(self) >= self._most:
+                self.clear()
+            self[piece] = ids
         return ids
 
+
+class TextEncoder:
+    """Encodes texts piece by piece and remembers the ids of pieces it has seen.
+
+    Bytes are merged within a piece only, so joining the ids of all pieces gives the ids of the text.
+    Prose repeats its words, which makes this several times as fast as encoding every text anew.
+    Special tokens written out in a text are ordinary text.
+    """
+
+    def __init__(self, tokenizer_file: str):
+        self._pieces = _Pieces(tokenizer_file)
+
     def encode(self, text: str) -> np.ndarray:
         """Token ids of one text as unsigned 32-bit integers."""
-        return np.frombuffer(b"".join(map(self._part, _parts(text))), "<u4")
+        ids = self._pieces.__getitem__
+        return np.frombuffer(b"".join(
+            b"".join(map(ids, (PLAIN_PIECES if PLAIN.fullmatch(part) else PIECES).findall(part)))
+            for part in _parts(text)), "<u4")
 
 
 @lru_cache(maxsize=1)

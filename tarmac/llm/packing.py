@@ -19,7 +19,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tarmac.llm.encoding import TextEncoder, default_tokenizer, encoded
+from tarmac.llm.encoding import default_tokenizer, encoded, shared_encoder
 from tarmac.llm.text import read_documents
 from tarmac.session import run_folder, write_and_read
 
@@ -135,7 +135,7 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, size: int = SEQUENCE_TO
     are kept, an empty table gives no pieces, and other columns of ``docs`` are not read.
     """
     def pack_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, partition = TextEncoder(tokenizer_file), TaskContext.get().partitionId()
+        encoder, partition = shared_encoder(tokenizer_file), TaskContext.get().partitionId()
 
         def documents() -> Iterator[tuple[int | None, np.ndarray]]:
             for b in batches:

@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tarmac.llm.encoding import TextEncoder, default_tokenizer, encoded
+from tarmac.llm.encoding import default_tokenizer, encoded, shared_encoder
 from tarmac.llm.text import read_documents
 from tarmac.session import run_folder
 
@@ -43,7 +43,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_file: str, end_id: i
     empty set of files. Other columns of ``docs`` are not read.
     """
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, start = TextEncoder(tokenizer_file), 0
+        encoder, start = shared_encoder(tokenizer_file), 0
         for whole in batches:
             for i in range(0, whole.num_rows, PAGE_ROWS):
                 batch = whole.slice(i, PAGE_ROWS)
@@ -65,9 +65,10 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
     rows = spark.read.schema("doc_id long, segment_start long, n_tokens long, tokens array<int>, segment int"
                              ).parquet(path)
     before = Window.orderBy("segment").rowsBetween(Window.unboundedPreceding, -1)
-    bases = rows.groupBy("segment").agg(F.sum("n_tokens").alias("n")).select(  # one row per file
+    # One row of two numbers for each file, so these fit in memory wherever the file list does.
+    bases = rows.groupBy("segment").agg(F.sum("n_tokens").alias("n")).select(
         "segment", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("base"))
-    return rows.join(bases, "segment").withColumn("start", F.col("base") + F.col("segment_start")).drop("base")
+    return rows.join(F.broadcast(bases), "segment").withColumn("start", F.col("base") + F.col("segment_start")).drop("base")
 
 
 def tokens_crc32(tokens: pa.Array) -> pa.Array:
