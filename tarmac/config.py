@@ -76,9 +76,6 @@ SEED = 42
 REGRESSION_METRICS = ("rmse", "mse", "r2")
 CLASSIFICATION_METRICS = ("f1", "accuracy", "weightedPrecision")
 
-# Row count up to which a side of a join is shipped to every task instead of shuffled.
-BROADCAST_ROW_LIMIT = 2_000_000
-
 
 def clean_columns() -> tuple[str, ...]:
     """Row key and the 17 raw columns left after dropping leakage and cancellation columns."""

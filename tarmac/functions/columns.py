@@ -9,8 +9,8 @@ from tarmac import config
 
 # The ASCII whitespace characters: space, tab, line feed, vertical tab, form feed, carriage return.
 _ASCII_WHITESPACE = " \t\n\x0b\x0c\r"
-_DECIMAL_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
-_CLOCK_TEXT = r"^[0-9]{1,4}$"
+_DECIMAL_TEXT = r"\A[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\z"
+_CLOCK_TEXT = r"\A[0-9]{1,4}\z"
 
 
 def _col(c: Column | str) -> Column:
@@ -23,12 +23,13 @@ def parse_int(c: Column | str) -> Column:
     Surrounding ASCII whitespace is ignored; an optional sign, digits and an optional
     fraction are accepted and the fraction is truncated toward zero (``12.7`` → 12,
     ``-3.9`` → -3, ``.5`` → 0). Exponents, thousands separators and values outside the
-    32-bit range give NULL. One trim, one pattern test and two casts per value keep the
-    generated code small, so many columns still compile into one fused stage.
+    32-bit range give NULL. Only the text before the point is converted, so fractions of any
+    length are cut, never rounded.
     """
     text = F.trim(_col(c), F.lit(_ASCII_WHITESPACE))
-    exact = text.try_cast("decimal(38,9)").try_cast("int")
-    return F.when(text.rlike(_DECIMAL_TEXT), exact)
+    whole = F.substring_index(text, ".", 1)
+    return F.when(text.rlike(_DECIMAL_TEXT),
+                  F.when(whole.isin("", "+", "-"), F.lit(0)).otherwise(whole.try_cast("int")))
 
 
 def clock_minutes(c: Column | str) -> Column:
@@ -38,7 +39,7 @@ def clock_minutes(c: Column | str) -> Column:
     ``2400`` gives 1440 and ``2575`` gives 1575.
     """
     text = _col(c)
-    n = text.cast("int")
+    n = text.try_cast("int")
     return F.when(text.rlike(_CLOCK_TEXT), (F.floor(n / 100) * 60 + n % 100).cast("int"))
 
 

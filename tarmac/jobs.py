@@ -108,7 +108,7 @@ def prepare_training_table(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def train_test_split(spark: SparkSession, folder: str) -> DataFrame:
-    return features.train_test_split(preparation.prepare_training_table(_rows(spark, folder)))
+    return features.train_test_split(_typed(spark, folder))
 
 
 def scale_from_training_rows(spark: SparkSession, folder: str) -> DataFrame:

@@ -173,17 +173,14 @@ def index_categories(typed: DataFrame, vocabulary: DataFrame,
                      keep: tuple[str, ...] = (config.ROW_ID,)) -> DataFrame:
     """Row key and ``<column>Index`` (the value's code as a double) for each categorical column.
 
-    Rows whose value has no code are dropped. The vocabulary is shipped to every task when
-    its row count is within ``BROADCAST_ROW_LIMIT``; otherwise each lookup is a shuffle
-    join (adaptive execution splits skewed values).
+    Rows whose value has no code are dropped. Spark ships the vocabulary to every task where
+    its size allows; otherwise each lookup is a shuffle join whose skewed values are split.
     """
-    vocabulary = vocabulary.select("column_name", "value", "code").cache()
-    small = vocabulary.count() <= config.BROADCAST_ROW_LIMIT
     out = typed.select(*keep, *columns)
     for c in columns:
         codes = vocabulary.where(F.col("column_name") == c).select(
             F.col("value").alias(c), F.col("code").cast("double").alias(f"{c}Index"))
-        out = out.join(F.broadcast(codes) if small else codes, on=c, how="inner")
+        out = out.join(codes, on=c, how="inner")
     return out.select(*keep, *[f"{c}Index" for c in columns])
 
 

@@ -9,7 +9,7 @@ All six metrics of a task come out of that one aggregate.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tarmac import config
@@ -128,15 +128,14 @@ def evaluate_models(predictions: DataFrame, catalog: DataFrame) -> DataFrame:
 def preview_predictions(predictions: DataFrame, n: int = 20) -> DataFrame:
     """The first ``n`` records of each run and model, ordered by row_id then prediction_id.
 
-    Spark plans ``row_number() <= n`` as a per-task group limit before the shuffle, so even
-    a run holding a third of all records sends only ``n`` rows per task onward.
+    Copies share their rank, so the ranks are limited first and copies removed from the few rows
+    that are left. Spark limits ranks in each task before the shuffle, so even a run holding a
+    third of all records sends only its first ones onward.
     """
-    from pyspark.sql import Window
-    records = predictions.select("run_id", "model", "row_id", "prediction_id", "label",
-                                 "prediction").dropDuplicates(["prediction_id"])
+    records = predictions.select("run_id", "model", "row_id", "prediction_id", "label", "prediction")
     order = Window.partitionBy(*GROUP).orderBy("row_id", "prediction_id")
-    ranked = records.withColumn("rank", F.row_number().over(order))
-    return ranked.where(F.col("rank") <= n).select(
+    first = records.withColumn("rank", F.dense_rank().over(order)).where(F.col("rank") <= n)
+    return first.dropDuplicates(["prediction_id"]).select(
         *GROUP, F.col("rank").cast("int"), "row_id", "prediction_id",
         F.col("label").cast("int"), F.col("prediction").cast("double"))
 

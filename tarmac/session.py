@@ -30,4 +30,5 @@ def write_and_read(df: DataFrame, path: str, partition_by: tuple[str, ...] = ())
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
-    return df.sparkSession.read.parquet(path)
+    # With the schema given, a partitioned table without rows, and so without files, reads as empty.
+    return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)

@@ -2,11 +2,11 @@
 
 Line 1 of each file is its header; files may list the 29 columns in any order, so every
 data line is aligned by the header of its own file, never by position. Fields are split at
-commas outside double quotes; a quoted field loses its quotes and a doubled quote inside
-it is one quote. Empty and empty-quoted fields are NULL; ``NA`` stays text.
+commas; only a field wrapped in double quotes may hold commas. It loses its quotes, and a
+doubled quote inside it is one quote. A quote anywhere else is a character like any other. Empty and empty-quoted fields are NULL; ``NA`` stays text.
 
-Parsing is a projection over the lines plus a join with the headers. There is one header
-per file, so the header side is small; it is broadcast after its row count is checked.
+Parsing is a projection over the lines plus a join with the headers, one row per file, which
+Spark ships to every task where its size allows.
 """
 
 from __future__ import annotations
@@ -15,9 +15,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tarmac import config
+from tarmac.session import write_and_read
 
-# Comma followed by an even number of double quotes up to the end of the line.
-_SPLIT_OUTSIDE_QUOTES = r',(?=(?:[^"]*"[^"]*")*[^"]*$)'
+# One field after its comma: wrapped in quotes from comma to comma, or anything up to the next comma.
+_FIELD = r',("(?:[^"]|"")*+"(?=,|\z)|[^,]*)'
 
 
 def file_year(path: Column | str = "path") -> Column:
@@ -29,7 +30,7 @@ def file_year(path: Column | str = "path") -> Column:
 def split_fields(text: Column | str = "text") -> Column:
     """The raw fields of one CSV line (quotes still on), trailing empty fields kept."""
     t = F.col(text) if isinstance(text, str) else text
-    return F.split(t, _SPLIT_OUTSIDE_QUOTES, -1)
+    return F.regexp_extract_all(F.concat(F.lit(","), t), F.lit(_FIELD), F.lit(1))
 
 
 def unquote(field: Column) -> Column:
@@ -59,12 +60,6 @@ def header_is_complete(header: Column) -> Column:
             & F.forall(header, lambda n: F.array_contains(expected, n)))
 
 
-def _with_headers(data: DataFrame, file_headers: DataFrame, how: str = "inner") -> DataFrame:
-    small = file_headers.count() <= config.BROADCAST_ROW_LIMIT
-    side = F.broadcast(file_headers) if small else file_headers
-    return data.join(side, on="path", how=how)
-
-
 def aligned_columns(header: str = "header", fields: str = "fields") -> list[Column]:
     """The 29 columns, each taken from the field at its name's position in the header."""
     out = []
@@ -81,8 +76,8 @@ def _select_years(lines: DataFrame, years: list[int] | None) -> DataFrame:
 
 
 def check_headers(file_headers: DataFrame) -> None:
-    """Fail when a header does not name exactly the 29 columns (lists up to five such files)."""
-    bad = file_headers.where(~header_is_complete(F.col("header"))).select("path").limit(5).collect()
+    """Fail when a header does not name exactly the 29 columns, naming every such file."""
+    bad = file_headers.where(~header_is_complete(F.col("header"))).select("path").orderBy("path").collect()
     if bad:
         paths = ", ".join(r["path"] for r in bad)
         raise ValueError(f"header does not name exactly the {len(config.RAW_COLUMNS)} columns: {paths}")
@@ -91,10 +86,10 @@ def check_headers(file_headers: DataFrame) -> None:
 def parse_lines(lines: DataFrame, years: list[int] | None = None) -> DataFrame:
     """path, line_no, file_year and the 29 text columns of every non-empty data line."""
     selected = _select_years(lines, years)
-    file_headers = headers(selected).cache()
+    file_headers = headers(selected)
     check_headers(file_headers)
     data = selected.where((F.col("line_no") > 1) & (F.col("text") != ""))
-    joined = _with_headers(data, file_headers)
+    joined = data.join(file_headers, on="path")
     return joined.select("path", "line_no", file_year().alias("file_year"), "header",
                          parsed_fields("text").alias("fields")).select(
         "path", "line_no", "file_year", *aligned_columns())
@@ -108,8 +103,8 @@ def ingest_year_files(lines: DataFrame, years: list[int] | None = None,
     """
     rows = parse_lines(lines, years)
     if out_dir:
-        rows.write.partitionBy("file_year").parquet(out_dir)
-        rows = lines.sparkSession.read.parquet(out_dir)
+        # Rows of a year are brought together first, or every task would write a file for every year.
+        rows = write_and_read(rows.hint("rebalance", "file_year"), out_dir, ("file_year",))
     return rows.select("path", "line_no", *config.RAW_COLUMNS)
 
 
@@ -127,7 +122,7 @@ def validate_year_headers(lines: DataFrame) -> DataFrame:
     """Per file: its year, whether the header is complete, and counts of data, blank, short,
     long and other-year lines (one aggregate per file after a broadcast header join)."""
     file_headers = headers(lines)
-    joined = _with_headers(lines, file_headers, how="left").select(
+    joined = lines.join(file_headers, on="path", how="left").select(
         "path", "line_no", "header", parsed_fields("text").alias("fields"),
         ((F.col("line_no") > 1) & (F.col("text") == "")).alias("blank"),
         ((F.col("line_no") > 1) & (F.col("text") != "")).alias("data"))

@@ -12,45 +12,21 @@ def table_path(folder: str, name: str) -> str:
     return os.path.join(folder, f"{name}.parquet")
 
 
-def read_table(spark: SparkSession, folder: str, name: str, spread: bool = True) -> DataFrame:
-    """Batch read of one table; column pruning and filters reach the Parquet scan.
-
-    A table stored in fewer splits than the cluster has task slots (a small table written
-    as one row group) is hash-partitioned on its record key over all slots, so the CPU-heavy parsing
-    after the scan is not confined to one task. Large tables already have more splits
-    than slots and are read as they are, without a shuffle.
-    """
-    df = spark.read.parquet(table_path(folder, name))
-    slots = spark.sparkContext.defaultParallelism
-    keys = [k for k in RECORD_KEYS.get(name, ()) if k in df.columns]
-    if spread and keys and df.rdd.getNumPartitions() < slots:
-        df = df.repartition(slots, *keys)
-    return df
-
-
-# Record keys of the known tables. Hash-partitioning on them spreads rows evenly and, unlike a
-# round-robin split, sends every row to the same partition again if a task is re-run.
-RECORD_KEYS = {
-    "ontime_rows": ("row_id",),
-    "ontime_csv_lines": ("path", "line_no"),
-    "delay_predictions": ("prediction_id",),
-    "run_requests": ("request_id",),
-}
+def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """Batch read of one table; column pruning and filters reach the Parquet scan."""
+    return spark.read.parquet(table_path(folder, name))
 
 
 def stream_table(spark: SparkSession, folder: str, name: str,
                  max_files_per_trigger: int | None = None) -> DataFrame:
     """Streaming read of one table: every Parquet file that lands under its path is a new input.
 
-    The schema is taken from the batch table so the stream never infers it. A table stored
-    as a single file is matched with a one-character class so the file source treats its
-    folder as the base path.
+    The schema is taken from the batch table so the stream never infers it. The path is written
+    as a pattern that matches just the table, because a stream takes a plain path for a folder
+    while a table may be a single file.
     """
-    path = table_path(folder, name)
-    schema = spark.read.parquet(path).schema
+    schema = spark.read.parquet(table_path(folder, name)).schema
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    if os.path.isdir(path):
-        return reader.parquet(path)
     return reader.parquet(os.path.join(folder, f"{name}[.]parquet"))

@@ -5,8 +5,8 @@ batch's line-1 rows are added to a header table first). Lines whose header has n
 yet wait in a pending table and are retried with the next batch. Survivors of cleaning and
 typing are written to the flight table partitioned by ``Year`` and by ``batch_id``; every
 write of a batch goes to that batch's own partitions with dynamic overwrite, so replaying a
-batch after a stop rewrites the same files and no line is lost or repeated. Files whose
-header does not name exactly the 29 columns are set aside in a quarantine table.
+batch after a stop rewrites the same files and no line is lost or repeated. A file whose
+header does not name exactly the 29 columns stops the stream, as it fails the batch job.
 """
 
 from __future__ import annotations
@@ -21,6 +21,11 @@ from tarmac.operators import cleaning
 from tarmac.sources import csv_lines
 
 KEY = ("path", "line_no")
+HEADERS = "path string, header array<string>, batch_id bigint"
+LINES = "path string, line_no bigint, text string"
+FLIGHTS = ", ".join(
+    ["path string", "line_no bigint", *(f"{c} {'string' if c in config.CATEGORICAL_COLUMNS else 'int'}"
+                                        for c in config.typed_columns() if c != config.ROW_ID), "batch_id bigint"])
 
 
 def _read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
@@ -39,29 +44,24 @@ def process_batch(batch: DataFrame, batch_id: int, out_dir: str) -> None:
     spark = batch.sparkSession
     lines = batch.select("path", "line_no", "text").cache()
     new_headers = csv_lines.headers(lines)
+    csv_lines.check_headers(new_headers)
     (new_headers.withColumn("batch_id", F.lit(batch_id))
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("batch_id").parquet(f"{out_dir}/headers"))
-    known = spark.read.parquet(f"{out_dir}/headers").select("path", "header") \
+    known = spark.read.schema(HEADERS).parquet(f"{out_dir}/headers").select("path", "header") \
         .dropDuplicates(["path"])
-    pending = _read_or_empty(spark, f"{out_dir}/pending/batch_id={batch_id - 1}",
-                             "path string, line_no bigint, text string")
+    pending = _read_or_empty(spark, f"{out_dir}/pending/batch_id={batch_id - 1}", LINES)
     candidates = lines.where((F.col("line_no") > 1) & (F.col("text") != "")).unionByName(pending)
-    matched = candidates.join(F.broadcast(known) if known.count() <= config.BROADCAST_ROW_LIMIT
-                              else known, on="path", how="left").cache()
+    matched = candidates.join(known, on="path", how="left").cache()
 
     waiting = matched.where(F.col("header").isNull()).select("path", "line_no", "text")
     waiting.write.mode("overwrite").parquet(f"{out_dir}/pending/batch_id={batch_id}")
 
     ready = matched.where(F.col("header").isNotNull())
-    complete = csv_lines.header_is_complete(F.col("header"))
-    (ready.where(~complete).select("path", "line_no", "text", F.lit(batch_id).alias("batch_id"))
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("batch_id").parquet(f"{out_dir}/quarantine"))
-    parsed = ready.where(complete).select(
+    parsed = ready.select(
         "path", "line_no", "header", csv_lines.parsed_fields("text").alias("fields")).select(
         "path", "line_no", *csv_lines.aligned_columns())
-    (typed_lines(parsed).withColumn("batch_id", F.lit(batch_id))
+    (typed_lines(parsed).withColumn("batch_id", F.lit(batch_id)).hint("rebalance", "Year")
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("Year", "batch_id").parquet(f"{out_dir}/flights"))
     matched.unpersist()
@@ -80,4 +80,4 @@ def start_ingest(lines: DataFrame, out_dir: str, once: bool = True) -> Streaming
 def ingested_flights(spark: SparkSession, out_dir: str) -> DataFrame:
     """The flight table written so far, in the typed column order."""
     body = [c for c in config.typed_columns() if c != config.ROW_ID]
-    return spark.read.parquet(f"{out_dir}/flights").select(*KEY, *body)
+    return spark.read.schema(FLIGHTS).parquet(f"{out_dir}/flights").select(*KEY, *body)

@@ -54,6 +54,19 @@ def test_alignment_quotes_and_odd_lines(spark):
     assert checks["d1/1999.csv"]["other_year_lines"] == 0
 
 
+def test_only_wrapped_fields_are_quoted(spark):
+    texts = ['a,5" x,b,c', '"a,b",c', '"a""b",', ',,', '', '"open,b', '"a"b,c']
+    df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, text string").orderBy("i")
+    assert [r[0] for r in df.select(csv_lines.parsed_fields("text")).collect()] == [
+        ["a", '5" x', "b", "c"], ["a,b", "c"], ['a"b', None], [None] * 3, [None], ['"open', "b"], ['"a"b', "c"]]
+
+
+def test_a_year_without_a_file_gives_no_rows(spark, scratch):
+    lines = _lines(spark, [("d0/2001.csv", 1, HEADER), ("d0/2001.csv", 2, "2001")])
+    assert csv_lines.ingest_year_files(lines, [1990], f"{scratch}/none").count() == 0
+    assert csv_lines.ingest_year_files(lines, [2001], f"{scratch}/one").count() == 1
+
+
 def test_bad_header_fails_the_ingest(spark):
     lines = _lines(spark, [("d0/2001.csv", 1, HEADER.replace("Year", "year")),
                            ("d0/2001.csv", 2, "2001")])

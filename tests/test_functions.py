@@ -26,6 +26,15 @@ def test_parse_int_rejects_everything_else(spark):
     assert _apply(spark, values, parse_int) == [None] * len(values)
 
 
+def test_parse_int_cuts_long_fractions(spark):
+    assert _apply(spark, ["12.9999999999", "2147483647.9999999999", "-0.99999999999999999999"], parse_int) == [
+        12, 2147483647, 0]
+
+
+def test_line_ends_are_not_part_of_a_clock_time(spark):
+    assert _apply(spark, ["930\n", "930\u2028", "930\u0085", "930\r\n"], clock_minutes) == [None] * 4
+
+
 def test_clock_minutes(spark):
     values = ["5", "45", "930", "2359", "2400", "2575", "0", "NA", "-5", "12345", "24:00", " 930", "", None]
     assert _apply(spark, values, clock_minutes) == [5, 45, 570, 1439, 1440, 1575, 0] + [None] * 7

@@ -12,15 +12,14 @@ def _plan(df) -> str:
 
 
 def test_typing_stays_in_the_jvm_and_pushes_the_cancel_filter(spark, small):
-    plan = _plan(cleaning.type_flight_columns(read_table(spark, small, "ontime_rows", spread=False)))
+    plan = _plan(cleaning.type_flight_columns(read_table(spark, small, "ontime_rows")))
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
     assert "EqualTo(Cancelled,0)" in plan
     assert "Exchange" not in plan
 
 
-def test_small_tables_are_spread_after_the_pushed_scan(spark, small):
-    plan = _plan(cleaning.type_flight_columns(read_table(spark, small, "ontime_rows")))
-    assert "hashpartitioning(row_id" in plan and "EqualTo(Cancelled,0)" in plan
+def test_projections_do_not_shuffle(spark, small):
+    assert "Exchange" not in _plan(cleaning.drop_leakage_columns(read_table(spark, small, "ontime_rows")))
 
 
 def test_year_selection_is_pushed_to_the_scan(spark, small):
