@@ -12,6 +12,8 @@ import json
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
+from pyspark.ml.classification import NaiveBayesModel
+from pyspark.ml.util import DefaultParamsReader
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -136,6 +138,14 @@ def save_model(model, path: str) -> None:
         model.write().save(path)
 
 
+def load_model(spark: SparkSession, path: str, key: str):
+    """A model of the given key as ``save_model`` wrote it, ready to score."""
+    if key == "nbc":
+        classes = spark.read.schema("classes string").json(f"{path}/classes").first()["classes"]
+        return models.ClassValueNaiveBayesModel(NaiveBayesModel.load(f"{path}/naive_bayes"), json.loads(classes))
+    return DefaultParamsReader.loadParamsInstance(path, spark)
+
+
 # --- runs -----------------------------------------------------------------------------------
 
 @dataclass(frozen=True)
@@ -214,40 +224,34 @@ def _scale_in_place(assembled: DataFrame) -> DataFrame:
                             features.clamp01(scaled).alias("features_clamped"))
 
 
-def fit_unit(unit: FitUnit, prepared: DataFrame, grids: dict[str, list[dict[str, float]]],
+def unit_inputs(prepared: DataFrame, width: int) -> DataFrame:
+    """Prepared rows as the models read them, in partitions sized by their data.
+
+    Every fit passes over these rows many times, so callers cache them once for all models that
+    share them and release them when the last is done.
+    """
+    labelled = prepared.select("*", delay_class(config.REGRESSION_LABEL, width).alias(config.CLASS_LABEL))
+    return models.model_inputs(labelled.hint("rebalance", config.ROW_ID), width, "features", "features_clamped")
+
+
+def fit_unit(unit: FitUnit, inputs: DataFrame, grids: dict[str, list[dict[str, float]]],
              out_path: str) -> UnitResult:
     """Tune (or fit with defaults) one model on the training rows and score the test rows."""
-    labelled = prepared.select("*", delay_class(config.REGRESSION_LABEL, unit.width)
-                               .alias(config.CLASS_LABEL))
-    inputs = models.model_inputs(labelled, unit.width, "features", "features_clamped").cache()
-    try:
-        train, test = inputs.where(F.col("split") == "train"), inputs.where(F.col("split") == "test")
-        tuned = tuning.tune(unit.model_key, train, grids, unit.cross_validation)
-        tuning.score(tuned.model, unit.model_key, test).write.parquet(out_path)
-    finally:
-        inputs.unpersist()
+    train, test = inputs.where(F.col("split") == "train"), inputs.where(F.col("split") == "test")
+    tuned = tuning.tune(unit.model_key, train, grids, unit.cross_validation)
+    tuning.score(tuned.model, unit.model_key, test).write.parquet(out_path)
     return UnitResult(unit, tuned, out_path)
 
 
-def fit_units(jobs: list[tuple[FitUnit, DataFrame, str]], grids, parallelism: int,
-              tolerate_failures: bool = False) -> list[UnitResult | Exception]:
-    """Fit independent units from a pool of driver threads; Spark runs their jobs side by side.
-
-    With ``tolerate_failures`` a unit that cannot be fitted (say its years hold no usable
-    flight) yields its exception instead of stopping the others.
-    """
-    def one(job):
-        try:
-            return fit_unit(job[0], job[1], grids, job[2])
-        except Exception as exc:  # reported per unit by the caller
-            if not tolerate_failures:
-                raise
-            return exc
-
-    if parallelism <= 1 or len(jobs) <= 1:
-        return [one(j) for j in jobs]
-    with ThreadPoolExecutor(max_workers=parallelism) as pool:
-        return list(pool.map(one, jobs))
+def fit_group(prepared: DataFrame, width: int, units: list[tuple[FitUnit, str]], grids,
+              parallelism: int = 1) -> list[UnitResult]:
+    """Fit the models that read the same rows, from one cached copy of them."""
+    inputs = unit_inputs(prepared, width).cache()
+    try:
+        with ThreadPoolExecutor(max_workers=parallelism) as pool:
+            return list(pool.map(lambda job: fit_unit(job[0], inputs, grids, job[1]), units))
+    finally:
+        inputs.unpersist()
 
 
 def run_experiment(flights: DataFrame, catalog: DataFrame, options: RunOptions,
@@ -269,10 +273,9 @@ def run_experiment(flights: DataFrame, catalog: DataFrame, options: RunOptions,
         return empty
     prepared = prepare_for_run(typed, f"{out_dir}/work/prepared")
     grids = models.catalog_grids(catalog)
-    units = [FitUnit(options.years, k, options.class_interval, options.cross_validation)
-             for k in options.model_keys]
-    results = fit_units([(u, prepared, f"{out_dir}/scores/model_key={u.model_key}") for u in units],
-                        grids, parallelism)
+    units = [(FitUnit(options.years, k, options.class_interval, options.cross_validation),
+              f"{out_dir}/scores/model_key={k}") for k in options.model_keys]
+    results = fit_group(prepared, options.class_interval, units, grids, parallelism)
     if options.cross_validation:
         tuning.best_params_frame(spark, [r.tuned for r in results]) \
             .write.parquet(f"{out_dir}/best_params")
@@ -301,8 +304,8 @@ def run_all_requests(flights: DataFrame, requests: DataFrame, catalog: DataFrame
                      out_dir: str, parallelism: int = 6) -> DataFrame:
     """Every valid request of the log as one batch; returns (request_id, model_key, metric, value).
 
-    Invalid requests go to ``out_dir/quarantine`` with their reason and do not stop the
-    others. The flights are cleaned and typed once for all years (written partitioned by
+    Invalid requests go to ``out_dir/quarantine`` with their reason, valid ones whose flights cannot
+    carry a run to ``out_dir/skipped``; neither stops the others. Any error in a fit does. The flights are cleaned and typed once for all years (written partitioned by
     load year, so each run reads only its years); each distinct (years, model, width for
     classifiers, cross-validation) is fitted and scored once and its metrics are shared by
     every request that needs it. Each request's evaluation is written under
@@ -329,33 +332,38 @@ def run_all_requests(flights: DataFrame, requests: DataFrame, catalog: DataFrame
     assembled = assembled_by_load_year(flights, f"{out_dir}/work/assembled")
     ranges_by_year = training_ranges_by_year(assembled)
     grids = models.catalog_grids(catalog)
-    jobs, failures = [], []
+    sizes = split_sizes_by_year(assembled)
+    reasons: dict[tuple, str] = {}
+    groups: dict[tuple, dict[int, list]] = {}
     for r in sorted(distinct_units, key=lambda r: r["unit_id"]):
-        years = tuple(r["years"])
-        ranges = combine_ranges([ranges_by_year[y] for y in years if y in ranges_by_year])
-        if ranges is None:
-            failures.append((r["unit_id"], r["model_key"], "no training rows in the selected years"))
+        years, tuned = tuple(r["years"]), bool(r["cross_validation"])
+        if reason := missing_part(sizes, years, tuned):
+            reasons[r["unit_id"]] = reason
             continue
-        rows = assembled.where(F.col("load_year").isin(list(years))).drop("load_year")
-        prepared = rows.select("*", ranges.scale("featuresB4Scale").alias("features"),
-                               features.clamp01(ranges.scale("featuresB4Scale")).alias("features_clamped"))
-        unit = FitUnit(years, r["model_key"], r["unit_interval"], bool(r["cross_validation"]))
-        jobs.append((unit, prepared, f"{out_dir}/units/scores/unit_id={r['unit_id']}"))
-    for (unit, _, path), res in zip(jobs, fit_units(jobs, grids, parallelism, tolerate_failures=True)):
-        if isinstance(res, Exception):
-            failures.append((path.rsplit("=", 1)[-1], unit.model_key, f"{type(res).__name__}: {res}"[:2000]))
-    spark.createDataFrame(failures, "unit_id string, model_key string, reason string") \
-        .write.parquet(f"{out_dir}/failures")
-    if len(failures) == len(distinct_units):
+        unit = FitUnit(years, r["model_key"], r["unit_interval"], tuned)
+        groups.setdefault(years, {}).setdefault(unit.width, []).append(
+            (unit, f"{out_dir}/units/scores/unit_id={r['unit_id']}"))
+    skipped = spark.createDataFrame(list(reasons.items()), "unit_id string, reason string")
+    needs.join(skipped, "unit_id").select("request_id", "reason").distinct().write.parquet(f"{out_dir}/skipped")
+    if not groups:
         return spark.createDataFrame([], "request_id bigint, " + EVALUATION_SCHEMA)
 
+    def fit_years(job: tuple[tuple, int, list]) -> None:
+        years, width, units = job
+        ranges = combine_ranges([ranges_by_year[y] for y in years if y in ranges_by_year])
+        scaled = ranges.scale("featuresB4Scale")
+        prepared = assembled.where(F.col("load_year").isin(list(years))).drop("load_year").select(
+            "*", scaled.alias("features"), features.clamp01(scaled).alias("features_clamped"))
+        fit_group(prepared, width, units, grids)
+
+    with ThreadPoolExecutor(max_workers=parallelism) as pool:
+        list(pool.map(fit_years, [(y, w, units) for y, widths in groups.items() for w, units in widths.items()]))
+
     scores = spark.read.parquet(f"{out_dir}/units/scores")
     unit_metrics = evaluate_scores(scores, ("unit_id", "model_key"))
     report = needs.select("request_id", "unit_id").join(unit_metrics, on="unit_id", how="inner") \
         .select("request_id", "model_key", "metric", "value")
-    report.write.partitionBy("request_id").parquet(f"{out_dir}/evaluation")
-    return spark.read.parquet(f"{out_dir}/evaluation").select(
-        F.col("request_id").cast("bigint"), "model_key", "metric", "value")
+    return write_and_read(report.hint("rebalance", "request_id"), f"{out_dir}/evaluation", ("request_id",))
 
 
 def assembled_by_load_year(flights: DataFrame, out_path: str) -> DataFrame:
@@ -369,8 +377,24 @@ def assembled_by_load_year(flights: DataFrame, out_path: str) -> DataFrame:
     assembled = typed.select(config.ROW_ID, features.feature_array().alias("featuresB4Scale"),
                              F.col(config.TARGET).alias(config.REGRESSION_LABEL),
                              *features.split_columns(), "load_year")
-    assembled.write.partitionBy("load_year").parquet(out_path)
-    return flights.sparkSession.read.parquet(out_path)
+    return write_and_read(assembled.hint("rebalance", "load_year"), out_path, ("load_year",))
+
+
+def split_sizes_by_year(assembled: DataFrame) -> dict[tuple[int, str, int | None], int]:
+    """Rows by (year, split, fold): at most four numbers a year to the driver."""
+    rows = assembled.groupBy("load_year", "split", "fold").agg(F.count("*").alias("n")).collect()
+    return {(r["load_year"], r["split"], r["fold"]): r["n"] for r in rows}
+
+
+def missing_part(sizes: dict[tuple[int, str, int | None], int], years: tuple[int, ...], tuned: bool) -> str | None:
+    """Why the flights of ``years`` cannot carry a run, or None if they can."""
+    parts = {(split, fold) for year, split, fold in sizes if year in years}
+    if not any(split == "train" for split, _ in parts):
+        return "no training row is left after cleaning and typing"
+    if not any(split == "test" for split, _ in parts):
+        return "no test row is left after cleaning and typing"
+    empty = [fold for fold in range(config.NUM_FOLDS) if ("train", fold) not in parts]
+    return f"fold {empty[0]} holds no training row" if tuned and empty else None
 
 
 def training_ranges_by_year(assembled: DataFrame) -> dict[int, features.FeatureRanges]:

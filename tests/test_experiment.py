@@ -55,7 +55,57 @@ def test_run_all_requests_shares_work_and_skips_invalid(spark, small):
     assert set(by_request) == {1, 2, 3}
     assert by_request[1] == by_request[2]
     assert set(by_request[3]) == {("nbc", "f1"), ("nbc", "accuracy"), ("nbc", "weightedPrecision")}
+    assert spark.read.parquet(f"{out}/skipped").count() == 0
     quarantined = spark.read.parquet(f"{out}/quarantine").collect()
     assert [r["request_id"] for r in quarantined] == [4] and "years" in quarantined[0]["reason"]
     alone = experiment.run_delay_experiment(rows, reqs, catalog, 3, run_folder(spark, "batch-test"))
     assert {(r["model_key"], r["metric"]): r["value"] for r in alone.collect()} == pytest.approx(by_request[3])
+
+
+def test_requests_without_enough_flights_are_recorded(spark, small):
+    rows, catalog = read_table(spark, small, "ontime_rows"), read_table(spark, small, "model_catalog")
+    year = _years(spark, small)[0]
+    reqs = spark.createDataFrame([(1, year, "lr", "none", 10, False), (2, "1987", "lr", "none", 10, True)], SCHEMA)
+    out = run_folder(spark, "batch-test")
+    got = experiment.run_all_requests(rows.where(F.col("Year") == year), reqs, catalog, out)
+    assert {r["request_id"] for r in got.collect()} == {1}
+    assert [r["request_id"] for r in spark.read.parquet(f"{out}/skipped").collect()] == [2]
+
+
+def test_an_error_in_a_fit_stops_the_batch(spark, small, monkeypatch):
+    def broken(*args, **kwargs):
+        raise RuntimeError("executor lost")  # made up for the test
+
+    monkeypatch.setattr(experiment.tuning, "tune", broken)
+    reqs = spark.createDataFrame([(1, _years(spark, small)[0], "lr", "none", 10, False)], SCHEMA)
+    with pytest.raises(RuntimeError, match="executor lost"):
+        experiment.run_all_requests(read_table(spark, small, "ontime_rows"), reqs,
+                                    read_table(spark, small, "model_catalog"), run_folder(spark, "batch-test"))
+
+
+def test_trained_models_score_alike_after_loading(spark, small):
+    rows, catalog = read_table(spark, small, "ontime_rows"), read_table(spark, small, "model_catalog")
+    years = ",".join(_years(spark, small))
+    reqs = spark.createDataFrame([(1, years, "lr,dtr", "nbc", 10, False)], SCHEMA)
+    out = run_folder(spark, "train-test")
+    report = {r["model_key"]: r for r in experiment.train_models(rows, reqs, catalog, 1, out).collect()}
+    assert set(report) == {"lr", "dtr", "nbc"} and report["nbc"]["task"] == "classification"
+    chosen = experiment.preparation.flights_for_years(rows, [int(y) for y in years.split(",")])
+    tables = experiment.standard_tables(chosen, run_folder(spark, "train-test"))
+    for key in report:
+        fitted = experiment.models.build_estimator(key).fit(tables.train)
+        loaded = experiment.load_model(spark, f"{out}/models/{key}", key)
+        want, got = ({r["row_id"]: r["prediction"] for r in m.transform(tables.test).collect()} for m in (fitted, loaded))
+        assert got == pytest.approx(want)
+
+
+def test_tuning_keeps_grid_order_and_picks_the_best_point(spark, small):
+    rows, catalog = read_table(spark, small, "ontime_rows"), read_table(spark, small, "model_catalog")
+    tables = experiment.standard_tables(rows, run_folder(spark, "tuning-test"))
+    grids = experiment.models.catalog_grids(catalog)
+    for tuned in experiment.cross_validate_models(tables, ["lr", "dtr", "nbc"], grids):
+        assert [r[2] for r in tuned.rows()] == [{k: float(v) for k, v in p.items()} for p in grids[tuned.key]]
+        best = (max if tuned.key == "nbc" else min)(tuned.mean_metrics)
+        assert tuned.best_point == tuned.mean_metrics.index(best)
+        scored = experiment.predict_tuned([tuned], tables)
+        assert scored.count() == tables.test.count() and scored.columns == ["model_key", "row_id", "prediction"]
