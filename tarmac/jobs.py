@@ -122,6 +122,14 @@ def class_counts(spark: SparkSession, folder: str) -> DataFrame:
     return profiling.class_counts(_typed(spark, folder))
 
 
+def hub_delay_profile(spark: SparkSession, folder: str) -> DataFrame:
+    return profiling.hub_delay_profile(_typed(spark, folder))
+
+
+def year_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    return cleaning.year_coverage(_rows(spark, folder))
+
+
 def correlation_matrix(spark: SparkSession, folder: str) -> DataFrame:
     return profiling.correlation_matrix(_typed(spark, folder))
 
@@ -249,6 +257,11 @@ def evaluate_models(spark: SparkSession, folder: str) -> DataFrame:
     return metrics.evaluate_models(_predictions(spark, folder), _catalog(spark, folder))
 
 
+def prediction_errors_by_segment(spark: SparkSession, folder: str) -> DataFrame:
+    return metrics.prediction_errors_by_segment(_predictions(spark, folder), _rows(spark, folder),
+                                                _catalog(spark, folder))
+
+
 def preview_predictions(spark: SparkSession, folder: str) -> DataFrame:
     return metrics.preview_predictions(_predictions(spark, folder))
 

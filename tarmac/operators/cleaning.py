@@ -101,13 +101,16 @@ def _all_present(columns: list[str]) -> Column:
     return reduce(lambda a, b: a & b, [F.col(c).isNotNull() for c in columns])
 
 
-def loss_flags(flights: DataFrame) -> DataFrame:
-    """Per raw row, whether it survives each cleaning step (columns not_cancelled, no_nulls, typed)."""
+def loss_flags(flights: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Per raw row, whether it survives each cleaning step (columns not_cancelled, no_nulls, typed).
+
+    Columns named in ``keep`` come first.
+    """
     kept = list(config.clean_columns())
     nc = not_cancelled()
     no_nulls = nc & _all_present(kept)
     typed = no_nulls & conversions_ok()
-    return flights.select(nc.alias("not_cancelled"), no_nulls.alias("no_nulls"),
+    return flights.select(*keep, nc.alias("not_cancelled"), no_nulls.alias("no_nulls"),
                           typed.alias("typed"))
 
 
@@ -135,6 +138,20 @@ def cleaning_loss_report(flights: DataFrame) -> DataFrame:
     return unpivot_loss_counts(loss_counts(loss_flags(flights)))
 
 
+def year_coverage(flights: DataFrame) -> DataFrame:
+    """Per Year text: raw and typed rows, and the share of rows each cleaning step loses.
+
+    A lost row counts for the first step that drops it, so the shares and the typed part sum to 1.
+    """
+    n = loss_flags(flights, keep=("Year",)).groupBy("Year").agg(
+        F.count("*").alias("raw_rows"), *[F.count_if(F.col(s)).alias(s) for s in LOSS_STAGES[1:]])
+    raw = F.col("raw_rows")
+    return n.select("Year", "raw_rows", F.col("typed").alias("typed_rows"),
+                    ((raw - F.col("not_cancelled")) / raw).alias("cancelled_share"),
+                    ((F.col("not_cancelled") - F.col("no_nulls")) / raw).alias("null_share"),
+                    ((F.col("no_nulls") - F.col("typed")) / raw).alias("untyped_share"))
+
+
 def first_emptying_step(report_rows: list) -> str | None:
     """Name of the step that removed the last row, given collected loss-report rows."""
     for row in sorted(report_rows, key=lambda r: r["step"]):
@@ -162,16 +179,24 @@ CAST_INTS_OR_DROP_SQL = ("SELECT * FROM (SELECT row_id, " + ", ".join(
     f"{sql_expr.parse_int_sql(c)} AS {c}" for c in config.INT_COLUMNS) + " FROM ontime_rows) WHERE "
     + " AND ".join(f"{c} IS NOT NULL" for c in config.INT_COLUMNS))
 TYPE_FLIGHT_COLUMNS_SQL = f"WITH {sql_expr.typed_cte_sql()} SELECT * FROM typed"
-CLEANING_LOSS_REPORT_SQL = f"""
+_FLAGS = f"""
 WITH flags AS (
-  SELECT coalesce(Cancelled = '0', false) AS nc,
+  SELECT Year, coalesce(Cancelled = '0', false) AS nc,
          coalesce({sql_expr.clean_where_sql()}, false) AS nn,
          coalesce({sql_expr.clean_where_sql()}, false) AND {" AND ".join(
              f"{sql_expr.clock_sql(c)} IS NOT NULL" for c in config.CLOCK_COLUMNS)}
            AND {" AND ".join(f"{sql_expr.parse_int_sql(c)} IS NOT NULL" for c in config.INT_COLUMNS)} AS ty
-  FROM ontime_rows)
+  FROM ontime_rows)"""
+CLEANING_LOSS_REPORT_SQL = _FLAGS + """
 SELECT 1 AS step, 'raw' AS stage, count(*) AS "rows" FROM flags
 UNION ALL SELECT 2, 'not_cancelled', count(*) FILTER (WHERE nc) FROM flags
 UNION ALL SELECT 3, 'no_nulls', count(*) FILTER (WHERE nn) FROM flags
 UNION ALL SELECT 4, 'typed', count(*) FILTER (WHERE coalesce(ty, false)) FROM flags
 """
+YEAR_COVERAGE_SQL = _FLAGS + """
+SELECT Year, count(*) AS raw_rows, count(*) FILTER (WHERE ty) AS typed_rows,
+  count(*) FILTER (WHERE NOT nc) / count(*) AS cancelled_share,
+  count(*) FILTER (WHERE nc AND NOT nn) / count(*) AS null_share,
+  count(*) FILTER (WHERE nn AND NOT ty) / count(*) AS untyped_share
+FROM flags GROUP BY Year
+"""

@@ -125,6 +125,26 @@ def evaluate_models(predictions: DataFrame, catalog: DataFrame) -> DataFrame:
     return reg.unionByName(cls).select(*GROUP, "metric", F.col("value").cast("double"))
 
 
+SEGMENTS = ("UniqueCarrier", "Origin", "Dest")
+
+
+def prediction_errors_by_segment(predictions: DataFrame, flights: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Error of each regression model by carrier and airport of the scored flights, over all runs.
+
+    Copies of records and of flights count once. A score whose flight, or whose flight's field, is
+    missing has the segment value NULL.
+    """
+    scores = predictions.where(F.col("model").isin(catalog_keys(catalog, "regression"))
+                               & _usable("label") & _usable("prediction")).select(
+        "prediction_id", "model", "row_id", (F.col("prediction") - F.col("label").cast("double")).alias("error")
+    ).dropDuplicates(["prediction_id"])
+    cells = F.array(*[F.struct(F.lit(c).alias("segment"), F.col(c).alias("value")) for c in SEGMENTS])
+    return scores.join(flights.select("row_id", *SEGMENTS).dropDuplicates(["row_id"]), "row_id", "left").select(
+        "model", "error", F.inline(cells)).groupBy("model", "segment", "value").agg(
+        F.count("*").alias("n_scores"), F.avg("error").alias("mean_error"),
+        F.sqrt(F.avg(F.col("error") * F.col("error"))).alias("rmse"))
+
+
 def preview_predictions(predictions: DataFrame, n: int = 20) -> DataFrame:
     """The first ``n`` records of each run and model, ordered by row_id then prediction_id.
 
@@ -183,3 +203,12 @@ r AS (SELECT *, row_number() OVER (PARTITION BY run_id, model ORDER BY row_id, p
 SELECT run_id, model, CAST(rank AS INTEGER) AS rank, row_id, prediction_id, label, prediction
 FROM r WHERE rank <= 20
 """
+PREDICTION_ERRORS_BY_SEGMENT_SQL = (
+    "WITH scores AS (SELECT DISTINCT prediction_id, model, row_id, prediction - label AS error "
+    "FROM delay_predictions WHERE label IS NOT NULL AND prediction IS NOT NULL AND NOT isnan(prediction) "
+    "AND model IN (SELECT model_key FROM model_catalog WHERE task = 'regression')), "
+    "flights AS (SELECT DISTINCT row_id, UniqueCarrier, Origin, Dest FROM ontime_rows) "
+    + " UNION ALL ".join(
+        f"SELECT model, '{c}' AS segment, {c} AS value, count(*) AS n_scores, avg(error) AS mean_error, "
+        f"sqrt(avg(error * error)) AS rmse FROM scores LEFT JOIN flights USING (row_id) GROUP BY model, {c}"
+        for c in SEGMENTS))

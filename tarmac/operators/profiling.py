@@ -22,6 +22,12 @@ def class_counts(typed: DataFrame, width: int = config.DEFAULT_CLASS_WIDTH) -> D
     return typed.groupBy(label).agg(F.count(F.lit(1)).alias("n_rows"))
 
 
+def hub_delay_profile(typed: DataFrame, width: int = config.DEFAULT_CLASS_WIDTH) -> DataFrame:
+    """Rows per origin airport and arrival-delay class; a hub is combined in each task before the shuffle."""
+    label = delay_class_expr(config.TARGET, width).alias(config.CLASS_LABEL)
+    return typed.groupBy("Origin", label).agg(F.count(F.lit(1)).alias("n_rows"))
+
+
 def _sum_key(a: str, b: str | None = None) -> str:
     return f"s__{a}" if b is None else f"p__{a}__{b}"
 
@@ -152,6 +158,9 @@ _TYPED = sql_expr.typed_cte_sql()
 CLASS_COUNTS_SQL = (f"WITH {_TYPED} SELECT {sql_expr.delay_class_sql('ArrDelay')} AS classLabel, "
                     f"count(*) AS n_rows FROM typed GROUP BY 1")
 
+HUB_DELAY_PROFILE_SQL = (f"WITH {_TYPED} SELECT Origin, {sql_expr.delay_class_sql('ArrDelay')} AS classLabel, "
+                         f"count(*) AS n_rows FROM typed GROUP BY 1, 2")
+
 
 def _corr_sql() -> str:
     cols = config.INT_COLUMNS

@@ -82,3 +82,17 @@ def spark_rows(df):
 
 def duck_rows(con, sql):
     return [tuple(r) for r in con.execute(sql).fetchall()]
+
+
+def equal_rows(got, expected) -> bool:
+    """Same rows in any order, with floats equal up to the order in which they were summed."""
+    import math
+
+    def equal(a, b):
+        if isinstance(a, float) and isinstance(b, float):
+            return math.isclose(a, b, rel_tol=1e-7, abs_tol=1e-7)
+        if isinstance(a, tuple) and isinstance(b, tuple):
+            return len(a) == len(b) and all(map(equal, a, b))
+        return a == b
+
+    return equal(tuple(canonical(got)), tuple(canonical(expected)))
