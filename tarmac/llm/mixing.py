@@ -80,7 +80,7 @@ def plan_mixture(docs: DataFrame, schedules: tuple[tuple[float, float], ...] = S
         "start", F.col("slot_start") + F.sum("size").over(before) - F.col("size"))
     words = "greatest(0L, least(size, CAST(round(target) AS BIGINT) - start - turn * source_size))"
     copies = F.expr(f"""filter(transform(sequence(0L, {max_repeats - 1}L), turn -> struct({words} AS words,
-        {training_position('least(1D, (start + turn * source_size + size / 2) / target)')} AS position)),
+        {training_position('least(1D, (start + turn * source_size + size / 2) / nullif(target, 0))')} AS position)),
         copy -> copy.words > 0)""")
     return placed.select("doc", "size", "source_size", "target", copies.alias("copies"))
 

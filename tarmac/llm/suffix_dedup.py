@@ -164,7 +164,7 @@ def repeated_spans(rows: DataFrame, min_bytes: int, anchor_bytes: int, keep_firs
         excerpts, "row_id long, row_hash long, anchor long, from long, excerpt binary, "
                   "groups array<struct<start:long,count:long>>"), f"{folder}/excerpts")
     ask = texts
-    for size in GROUP_SIZES:
+    for size in (s for s in GROUP_SIZES if s <= max(1, min_bytes // 4)):  # so that a core is most of its stretches
         groups = write_and_read(ask.mapInArrow(split(size), GROUPS), f"{folder}/groups_{size}")
         more, still_open = _judge(groups, keep_first, f"{folder}/sets_{size}")
         matched = matched.union(more)
