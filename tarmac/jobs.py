@@ -97,7 +97,7 @@ def index_categories(spark: SparkSession, folder: str) -> DataFrame:
 
 def one_hot_encode(spark: SparkSession, folder: str) -> DataFrame:
     typed = _typed(spark, folder)
-    vocabulary = features.category_vocabulary(typed).cache()
+    vocabulary = features.category_vocabulary(typed)
     indexed = features.index_categories(typed, vocabulary)
     return features.one_hot_encode(indexed, features.vocabulary_sizes(vocabulary))
 
@@ -397,43 +397,45 @@ def linear_delay_model_report(spark: SparkSession, folder: str) -> DataFrame:
 
 
 # --- streams --------------------------------------------------------------------------------
+# A stream keeps its progress in its output folder: called again with the same ``out_dir``, a job
+# takes up where it stopped and reads only what has landed since.
 
 def _stream_result(spark: SparkSession, out: str) -> DataFrame:
     return stream_flights.latest_result(spark, f"{out}/result").drop("batch_id")
 
 
-def stream_class_counts(spark: SparkSession, folder: str) -> DataFrame:
-    out = run_folder(spark, "stream_class_counts")
+def stream_class_counts(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    out = out_dir or run_folder(spark, "stream_class_counts")
     stream_flights.run_once(stream_flights.start_class_counts(stream_table(spark, folder, "ontime_rows"), out))
     return _stream_result(spark, out).select(F.col(config.CLASS_LABEL).cast("int"), "n_rows")
 
 
-def stream_delay_scatter_density(spark: SparkSession, folder: str) -> DataFrame:
-    out = run_folder(spark, "stream_delay_scatter_density")
+def stream_delay_scatter_density(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    out = out_dir or run_folder(spark, "stream_delay_scatter_density")
     stream_flights.run_once(
         stream_flights.start_delay_scatter_density(stream_table(spark, folder, "ontime_rows"), out))
     return _stream_result(spark, out)
 
 
-def stream_correlation_matrix(spark: SparkSession, folder: str) -> DataFrame:
-    out = run_folder(spark, "stream_correlation_matrix")
+def stream_correlation_matrix(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    out = out_dir or run_folder(spark, "stream_correlation_matrix")
     stream_flights.run_once(
         stream_flights.start_correlation_matrix(stream_table(spark, folder, "ontime_rows"), out))
     return _stream_result(spark, out)
 
 
-def stream_cleaning_loss_report(spark: SparkSession, folder: str) -> DataFrame:
-    out = run_folder(spark, "stream_cleaning_loss_report")
+def stream_cleaning_loss_report(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    out = out_dir or run_folder(spark, "stream_cleaning_loss_report")
     stream_flights.run_once(
         stream_flights.start_cleaning_loss_report(stream_table(spark, folder, "ontime_rows"), out))
     return _stream_result(spark, out)
 
 
-def stream_score_flights(spark: SparkSession, folder: str) -> DataFrame:
+def stream_score_flights(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
     """Fit the linear delay model on the table first, then score the rows as they stream in."""
-    out = run_folder(spark, "stream_score_flights")
+    out = out_dir or run_folder(spark, "stream_score_flights")
     rows = _rows(spark, folder)
-    tables = experiment.standard_tables(rows, f"{out}/fit")
+    tables = experiment.standard_tables(rows, run_folder(spark, "stream_score_flights_fit"))
     model = models.build_estimator("lr").fit(tables.train)
     ranges = features.fit_feature_ranges(features.assemble_features(cleaning.type_flight_columns(rows)))
     query = stream_flights.start_score_flights(
@@ -443,14 +445,14 @@ def stream_score_flights(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(f"{out}/result")
 
 
-def stream_model_metrics(spark: SparkSession, folder: str) -> DataFrame:
-    out = run_folder(spark, "stream_model_metrics")
+def stream_model_metrics(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    out = out_dir or run_folder(spark, "stream_model_metrics")
     stream_flights.run_once(stream_metrics.start_model_metrics(
         stream_table(spark, folder, "delay_predictions"), _catalog(spark, folder), out))
     return _stream_result(spark, out)
 
 
-def stream_ingest_year_files(spark: SparkSession, folder: str) -> DataFrame:
-    out = run_folder(spark, "stream_ingest_year_files")
+def stream_ingest_year_files(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    out = out_dir or run_folder(spark, "stream_ingest_year_files")
     stream_flights.run_once(stream_ingest.start_ingest(stream_table(spark, folder, "ontime_csv_lines"), out))
     return stream_ingest.ingested_flights(spark, out)

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from tarmac import config
 from tarmac.functions import delay_class as delay_class_expr
 from tarmac.functions import hash_bucket, sql_expr
+from tarmac.session import run_folder, write_and_read
 
 
 def feature_array(columns: tuple[str, ...] = config.FEATURE_COLUMNS) -> Column:
@@ -156,16 +157,28 @@ def category_vocabulary(typed: DataFrame,
                         columns: tuple[str, ...] = config.CATEGORICAL_COLUMNS) -> DataFrame:
     """Every value of each categorical column with its frequency-rank code.
 
-    Codes run 0..n-1 by descending count, ties by ascending value (code-point order). The
-    count is a partial-then-final aggregate, so a hot value (a hub airport) is combined on
-    the map side; only the distinct values reach the ranking window.
+    Codes run 0..n-1 by descending count, ties by ascending value (code-point order). Values are
+    counted in each task before the shuffle, then sorted over ranges, so that no task ranks a whole
+    column: a value's place is its place in its range plus the sizes of the ranges before. The sorted
+    values are written to the shared folder once, where every later use of the codes reads them.
     """
+    order = ("column_name", F.desc("n_rows"), "value")
     counts = (_stack_categories(typed, columns)
               .groupBy("column_name", "value")
               .agg(F.count(F.lit(1)).alias("n_rows")))
-    rank = Window.partitionBy("column_name").orderBy(F.desc("n_rows"), F.asc("value"))
-    return counts.select("column_name", "value",
-                         (F.row_number().over(rank) - 1).cast("int").alias("code"), "n_rows")
+    ranges = write_and_read(
+        counts.repartitionByRange(*order).sortWithinPartitions(*order).select(
+            "*", F.spark_partition_id().alias("range"),
+            # Spark numbers rows within a partition in the lower 33 bits.
+            F.monotonically_increasing_id().bitwiseAND((1 << 33) - 1).alias("place")),
+        f"{run_folder(typed.sparkSession, 'category_vocabulary')}/values")
+    before = Window.orderBy("range").rowsBetween(Window.unboundedPreceding, -1)  # one row a range
+    starts = ranges.groupBy("range").agg(F.count("*").alias("n")).select(
+        "range", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("start"))
+    placed = ranges.join(starts, "range").withColumn("place", F.col("start") + F.col("place"))
+    first = placed.groupBy("column_name").agg(F.min("place").alias("first"))
+    return placed.join(first, "column_name").select(
+        "column_name", "value", (F.col("place") - F.col("first")).cast("int").alias("code"), "n_rows")
 
 
 def index_categories(typed: DataFrame, vocabulary: DataFrame,

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from tarmac import config
 from tarmac.functions import delay_class as delay_class_expr
 from tarmac.functions import sql_expr
+from tarmac.session import write_and_read
 
 
 def class_counts(typed: DataFrame, width: int = config.DEFAULT_CLASS_WIDTH) -> DataFrame:
@@ -112,16 +113,19 @@ def delay_scatter_density(typed: DataFrame, width: int = 1) -> DataFrame:
 def explore_table(typed: DataFrame, out_dir: str | None = None) -> DataFrame:
     """Profile one set of typed rows: the correlation matrix, heatmap cells and delay density.
 
-    ``typed`` is cached so the three profiles describe the very same rows and read them
-    once. With ``out_dir``, the heatmap cells and density are written there as Parquet
-    (``heatmap_cells`` and ``scatter_density``); the correlation matrix is returned.
+    With ``out_dir`` all three are written there as Parquet (``correlation_matrix``, ``heatmap_cells``
+    and ``scatter_density``). The rows are kept in memory meanwhile, so both passes over them see the
+    very same ones. The correlation matrix is returned.
     """
-    typed = typed.cache()
-    corr = correlation_matrix(typed).cache()
-    if out_dir:
+    if not out_dir:
+        return correlation_matrix(typed)
+    rows = typed.select("*").cache()
+    try:
+        corr = write_and_read(correlation_matrix(rows), f"{out_dir}/correlation_matrix")
         correlation_heatmap_cells(corr).write.parquet(f"{out_dir}/heatmap_cells")
-        delay_scatter_density(typed).write.parquet(f"{out_dir}/scatter_density")
-        corr.write.parquet(f"{out_dir}/correlation_matrix")
+        delay_scatter_density(rows).write.parquet(f"{out_dir}/scatter_density")
+    finally:
+        rows.unpersist()
     return corr
 
 

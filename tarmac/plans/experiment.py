@@ -282,7 +282,6 @@ def run_experiment(flights: DataFrame, catalog: DataFrame, options: RunOptions,
     scores = spark.read.parquet(f"{out_dir}/scores")
     preview(scores).write.parquet(f"{out_dir}/preview")
     evaluation = write_and_read(evaluate_scores(scores), f"{out_dir}/evaluation")
-    typed.unpersist()
     return evaluation
 
 

@@ -39,7 +39,6 @@ def typed_rows(flights: DataFrame, work_dir: str | None = None) -> DataFrame:
     typed = cleaning.type_flight_columns(flights)
     if work_dir:
         typed = write_and_read(typed, f"{work_dir}/typed")
-    typed = typed.cache()
     check_not_empty(typed, flights)
     return typed
 

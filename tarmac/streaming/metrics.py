@@ -18,6 +18,8 @@ from tarmac import config
 from tarmac.operators import metrics
 from tarmac.streaming.flights import write_batch_result
 
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+
 
 def _sufficient_statistics(scores: DataFrame, regression_keys: list[str],
                            classification_keys: list[str]) -> DataFrame:
@@ -68,4 +70,11 @@ def start_model_metrics(scores: DataFrame, catalog: DataFrame, out_dir: str,
     writer = (stats.writeStream.outputMode("complete").foreachBatch(write)
               .option("checkpointLocation", f"{out_dir}/checkpoint"))
     writer = writer.trigger(availableNow=True) if once else writer.trigger(processingTime="30 seconds")
-    return writer.start()
+    # The ids of all records seen grow without end, so this stream keeps its state on disk. A query
+    # takes over the session's settings when it starts.
+    conf, before = scores.sparkSession.conf, scores.sparkSession.conf.get(STATE_STORE)
+    conf.set(STATE_STORE, "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
+    try:
+        return writer.start()
+    finally:
+        conf.set(STATE_STORE, before)
