@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tarmac import config
 from tarmac.operators import cleaning, features, metrics, profiling
-from tarmac.plans import experiment, models, preparation, requests, tuning
+from tarmac.plans import experiment, forecasting, models, preparation, requests, tuning
 from tarmac.session import run_folder, write_and_read
 from tarmac.sources import csv_lines
 from tarmac.sources.tables import read_table, stream_table
@@ -374,6 +374,23 @@ def train_models(spark: SparkSession, folder: str, request_id: int | None = None
                                    _catalog(spark, folder), rid, run_folder(spark, "train_models"))
 
 
+def model_fit_summary(spark: SparkSession, folder: str, request_id: int | None = None) -> DataFrame:
+    rid = request_id if request_id is not None else _first_request_with_models(spark, folder)
+    return experiment.model_fit_summary(_rows(spark, folder), _requests(spark, folder), _catalog(spark, folder), rid,
+                                        run_folder(spark, "model_fit_summary"))
+
+
+def walk_forward_evaluation(spark: SparkSession, folder: str, keys: tuple[str, ...] = ("lr",)) -> DataFrame:
+    return forecasting.walk_forward_evaluation(_rows(spark, folder), run_folder(spark, "walk_forward_evaluation"), keys)
+
+
+def score_saved_models(spark: SparkSession, folder: str, year: int = config.LAST_YEAR) -> DataFrame:
+    """Train every catalog model on the years before ``year``, save them, then load them and score that year."""
+    out, rows = run_folder(spark, "score_saved_models"), _rows(spark, folder)
+    forecasting.save_models(rows, year, out)
+    return forecasting.score_saved_models(rows, year, out)
+
+
 def run_delay_experiment(spark: SparkSession, folder: str, request_id: int | None = None) -> DataFrame:
     rid = request_id if request_id is not None else _first_request_with_models(spark, folder)
     return experiment.run_delay_experiment(_rows(spark, folder), _requests(spark, folder),

@@ -9,6 +9,7 @@ input. Scores are written per model and evaluated with one aggregate per task.
 from __future__ import annotations
 
 import json
+import time
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
@@ -438,3 +439,28 @@ def train_models(flights: DataFrame, requests: DataFrame, catalog: DataFrame,
         rows.append((key, models.spec_for(key).task, options.cross_validation, n_train))
     return spark.createDataFrame(
         rows, "model_key string, task string, cross_validated boolean, training_rows bigint")
+
+
+def model_fit_summary(flights: DataFrame, requests: DataFrame, catalog: DataFrame, request_id: int,
+                      out_dir: str) -> DataFrame:
+    """Per model of one request: the winning grid point, training rows and seconds from search to final model.
+
+    Models are fitted one after another, so that their times can be compared.
+    """
+    options = request_options(requests, catalog, request_id)
+    selected = preparation.flights_for_years(flights, list(options.years))
+    prepared = prepare_for_run(preparation.typed_rows(selected, f"{out_dir}/work"), f"{out_dir}/prepared")
+    inputs = unit_inputs(prepared, options.class_interval).cache()
+    training = inputs.where(F.col("split") == "train")
+    n, grids, rows = training.count(), models.catalog_grids(catalog), []
+    for key in options.model_keys:
+        start = time.monotonic()
+        tuned = tuning.tune(key, training, grids, options.cross_validation)
+        seconds = time.monotonic() - start
+        point = tuned.best_point if tuned.points else None
+        rows.append((request_id, key, point, None if point is None else {k: float(v) for k, v in tuned.points[point].items()},
+                     None if point is None else float(tuned.mean_metrics[point]), n, seconds))
+    inputs.unpersist()
+    return flights.sparkSession.createDataFrame(
+        rows, "request_id bigint, model_key string, point int, params map<string,double>, mean_metric double, "
+              "training_rows bigint, fit_seconds double")
