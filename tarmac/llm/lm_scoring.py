@@ -56,11 +56,11 @@ def score_tokens(ids: np.ndarray, codes: np.ndarray, totals: np.ndarray) -> np.n
     """
     if not len(ids):
         return np.zeros(0)
-    seen = []
-    for n in range(1, ORDER + 1):
-        place = np.searchsorted(codes, ngram_codes(ids, n))
-        _, own, times = np.unique(place, return_inverse=True, return_counts=True)
-        seen.append((totals[place] - times[own]).astype(np.float64))
+    grams = [ngram_codes(ids, n) for n in range(1, ORDER + 1)]
+    own, place, times = np.unique(np.concatenate(grams), return_inverse=True, return_counts=True)
+    # The document's n-grams are looked up once each and in order, which keeps the search local.
+    elsewhere = (totals[np.searchsorted(codes, own)] - times).astype(np.float64)[place]
+    seen = np.split(elsewhere, np.cumsum([len(g) for g in grams])[:-1])
     score = np.maximum(seen[0], 1) / max(1, totals[0] - len(ids))
     for n in range(1, ORDER):
         if len(seen[n]):
