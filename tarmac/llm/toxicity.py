@@ -11,6 +11,7 @@ from __future__ import annotations
 import math
 import re
 import zlib
+from array import array
 from dataclasses import dataclass, field
 
 import numpy as np
@@ -81,7 +82,7 @@ class SentenceModel:
 def fit_sentences(texts: list[str], labels: np.ndarray) -> SentenceModel:
     """Fit sentence weights to the labels of whole texts by gradient steps on the noisy-or likelihood."""
     vocabulary: dict[str, int] = {}
-    words, sentence_of, text_of, sentences = [], [], [], 0
+    words, sentence_of, text_of, sentences = array("i"), array("i"), array("i"), 0
     for i, text in enumerate(texts):
         for part in re.split(r"[.!?\n]", text.lower()):
             found = {vocabulary.setdefault(w, len(vocabulary)) for w in re.findall(r"\w+", part)}
@@ -90,7 +91,7 @@ def fit_sentences(texts: list[str], labels: np.ndarray) -> SentenceModel:
             text_of.append(i)
             sentences += 1
     features = np.array([word_features(w) for w in vocabulary], np.int32).reshape(-1, 6)
-    words, sentence_of, text_of = (np.array(x, np.int32) for x in (words, sentence_of, text_of))
+    words, sentence_of, text_of = (np.array(x) for x in (words, sentence_of, text_of))
     weights, bias = np.zeros(FEATURES), -6.0
     slow, fast = np.zeros(FEATURES + 1), np.zeros(FEATURES + 1)
     for step in range(1, STEPS + 1):
