@@ -21,7 +21,7 @@ LEVEL = 3
 CHUNK_BYTES = 4096
 
 # (texts up to this many bytes, lowest and highest accepted bytes per compressed byte)
-WHOLE_BANDS = ((128, 0.0, 1.6), (256, 0.85, 1.9), (512, 1.1, 2.05), (1024, 1.3, 2.2), (2048, 1.5, 2.4),
+WHOLE_BANDS = ((128, 0.0, 1.6), (256, 0.85, 2.1), (512, 1.1, 2.15), (1024, 1.3, 2.2), (2048, 1.5, 2.4),
                (4096, 1.65, 2.5), (8192, 1.75, 2.65), (32768, 1.8, 2.9), (float("inf"), 1.8, 3.3))
 # The same limits for each full chunk of CHUNK_BYTES.
 CHUNK_BAND = (1.65, 2.5)
