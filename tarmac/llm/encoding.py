@@ -41,9 +41,12 @@ def _parts(text: str) -> Iterator[str]:
 
 
 class _Pieces(dict):
-    """Ids of pieces, as little-endian unsigned 32-bit integers; it starts afresh when it is full."""
+    """Ids of pieces, as little-endian unsigned 32-bit integers; it starts afresh when it is full.
 
-    def __init__(self, tokenizer_file: str, most: int = 1_200_000, longest: int = 48):
+    Pieces of more than ``longest`` characters rarely come again and are not kept.
+    """
+
+    def __init__(self, tokenizer_file: str, most: int = 950_000, longest: int = 12):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = Tokenizer.from_file(tokenizer_file)
         self._tokenizer.encode_special_tokens = True
