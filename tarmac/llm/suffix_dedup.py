@@ -21,6 +21,7 @@ Bytes are compared by 64-bit fingerprints of the core and of the whole together.
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Iterator
 
 import numpy as np
@@ -136,11 +137,15 @@ def repeated_spans(rows: DataFrame, min_bytes: int, anchor_bytes: int, keep_firs
 
     def excerpts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [(row_id, row_hash, a["anchor"], a["start"], text[a["start"]:a["start"] + a["count"] - 1 + min_bytes],
-                      [{"start": a["start"], "count": a["count"]}])
-                     for row_id, row_hash, text, asked in zip(*(batch.column(c).to_pylist() for c in ROW),
-                                                              utf8_texts(batch, "row_text"),
-                                                              batch.column("asked").to_pylist()) for a in asked]
+            found = []
+            for row_id, row_hash, text, asked in zip(*(batch.column(c).to_pylist() for c in ROW),
+                                                     utf8_texts(batch, "row_text"), batch.column("asked").to_pylist()):
+                anchors = defaultdict(list)
+                for a in asked:
+                    anchors[a["anchor"]].append({"start": a["start"], "count": a["count"]})
+                for anchor, own in anchors.items():  # more than one group where a block ends between them
+                    first, last = min(g["start"] for g in own), max(g["start"] + g["count"] - 1 for g in own)
+                    found.append((row_id, row_hash, anchor, first, text[first:last + min_bytes], own))
             yield record_batch(found, EXCERPTS)
 
     def split(size: int):
@@ -168,7 +173,7 @@ def repeated_spans(rows: DataFrame, min_bytes: int, anchor_bytes: int, keep_firs
         groups = write_and_read(ask.mapInArrow(split(size), GROUPS), f"{folder}/groups_{size}")
         more, still_open = _judge(groups, keep_first, f"{folder}/sets_{size}")
         matched = matched.union(more)
-        # Excerpts of one anchor in one text may overlap, but each place lies in one of them only.
+        # A text has one excerpt for each anchor, which holds all groups of that anchor.
         ask = texts.drop("groups").join(still_open.groupBy(*ROW, "anchor").agg(
             F.collect_list(F.struct("start", "count")).alias("groups")), [*ROW, "anchor"])
     return matched.groupBy(*ROW).agg(F.collect_list(F.struct(

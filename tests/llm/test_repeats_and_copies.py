@@ -57,6 +57,16 @@ def test_blocks_of_long_texts_join_up(monkeypatch, spark):
     assert starts == list(range(len(joined) - 39))
 
 
+def test_texts_of_several_blocks_match_a_count_of_every_string(spark):
+    rng, shared = random.Random(6), b"".join(passages(3, 60))
+    texts = [bytes(rng.choices(b"abcdefgh ", k=suffix_dedup._BLOCK - before)) + shared for before in (100, 710)]
+    docs = spark.createDataFrame([(d, t.decode()) for d, t in enumerate(texts)], "doc_id long, text string")
+    for keep_first in (True, False):
+        rows = suffix_dedup.remove_repeats(docs, 40, 16, keep_first).collect()
+        assert [bytes(r["kept"]) for r in sorted(rows, key=lambda r: r["doc"]["doc_id"])] == covered(
+            texts, 40, keep_first)
+
+
 def plain_simhash(text: str, size: int) -> int:
     words = "".join(c.lower() if c.isascii() else c for c in text).split()
     shingles = [" ".join(words[i:i + size]) for i in range(max(1, len(words) - size + 1))] if words else []
