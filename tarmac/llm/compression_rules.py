@@ -4,10 +4,15 @@ A text copied together from few phrases has a high zstandard ratio, and noise su
 encoded data a low one. Whole-text ratios grow with length even for good prose, so the limits
 depend on length. Chunks of a fixed size are judged too, because a repetitive or random part of a
 long text hardly moves the ratio of the whole.
+
+UTF-8 spends two or three bytes on each letter of Greek, Cyrillic, Arabic or Indic scripts, which
+alone raises the ratio. Such letters count as one byte, so the same limits fit prose in all of them.
 """
 
 from __future__ import annotations
 
+import re
+
 import numpy as np
 import zstandard
 from pyspark.sql import DataFrame, SparkSession
@@ -28,6 +33,12 @@ CHUNK_BAND = (1.65, 2.5)
 # A text goes when more than this share of its full chunks lies outside CHUNK_BAND.
 CHUNK_SHARE = 0.5
 
+# Letters of alphabets that take several bytes each, from Greek to Thai and Tibetan, and Georgian ones.
+WIDE_LETTERS = re.compile(rb"[\xCD-\xDF][\x80-\xBF]|\xE0[\xA4-\xBF][\x80-\xBF]|\xE1(?:\x82[\xA0-\xBF]|\x83[\x80-\xBF])")
+# An alphabet's letters mostly lie within 128 code points, so the last seven bits tell them apart.
+ONE_BYTE = {chr(point).encode(): bytes([0x80 | point & 0x7F])
+            for point in (*range(0x340, 0x800), *range(0x900, 0x1000), *range(0x10A0, 0x1100))}
+
 MIN_WORDS = 10
 REPEAT_WINDOW = 5
 MAX_REPEAT_PERCENT = 20
@@ -54,9 +65,13 @@ def repeated_words(words: list[bytes]) -> int:
 
 
 def compression_verdict(text: bytes) -> tuple[float, float, bool]:
-    """Ratio of the whole text, share of its full chunks outside their band, and whether both pass."""
+    """Ratio of the whole text, share of its full chunks outside their band, and whether both pass.
+
+    All are taken with one byte for each letter of ``WIDE_LETTERS``.
+    """
     if not text:
         return 0.0, 0.0, True
+    text = WIDE_LETTERS.sub(lambda letter: ONE_BYTE[letter[0]], text)
     squeeze = zstandard.ZstdCompressor(level=LEVEL, write_content_size=False).compress
     ratio = len(text) / len(squeeze(text))
     low, high = next(band[1:] for band in WHOLE_BANDS if len(text) <= band[0])

@@ -44,6 +44,20 @@ def test_bands_keep_prose_and_reject_repetition_and_noise():
     assert not compression_rules.compression_verdict(copied.encode())[2]
 
 
+def test_bands_fit_letters_of_several_bytes():
+    rng = random.Random(7)
+    for first in "аαա\u0915ა":  # Cyrillic, Greek, Armenian, Devanagari and Georgian letters in place of Latin ones
+        letters = {ord("a") + i: ord(first) + i for i in range(26)}
+        for sentences in (10, 30, 100, 300, 1000):
+            text = prose(rng, sentences).lower()
+            assert compression_rules.compression_verdict(text.encode())[2]
+            assert compression_rules.compression_verdict(text.translate(letters).encode())[2]
+        copied = " ".join(f"{i} the same words come again and again" for i in range(500)).translate(letters)
+        noise = "".join(rng.choices("abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789+/", k=20_000))
+        assert not compression_rules.compression_verdict(copied.encode())[2]
+        assert not compression_rules.compression_verdict(noise.translate(letters).encode())[2]
+
+
 def test_winnowing_guarantees_shared_passages():
     rng, size = random.Random(3), winnowing.GRAM_BYTES + winnowing.WINDOW - 1
     for _ in range(50):
