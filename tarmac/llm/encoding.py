@@ -49,10 +49,14 @@ class _Pieces(dict):
     def __init__(self, tokenizer_file: str, most: int = 950_000, longest: int = 12):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = Tokenizer.from_file(tokenizer_file)
-        self._tokenizer.encode_special_tokens = True
         self._tokenizer.pre_tokenizer = ByteLevel(add_prefix_space=False, use_regex=False)  # pieces are cut already
         self._most, self._longest = most, longest
 
+    def added_tokens(self) -> re.Pattern | None:
+        """What finds the added tokens in a text, the longest first."""
+        tokens = sorted((t.content for t in self._tokenizer.get_added_tokens_decoder().values()), key=len, reverse=True)
+        return re.compile(f"({'|'.join(map(re.escape, tokens))})") if tokens else None
+
     def __missing__(self, piece: str) -> bytes:
         ids = array("I", self._tokenizer.encode(piece, add_special_tokens=False).ids).tobytes()
         if len(piece) <= self._longest:
@@ -67,18 +71,27 @@ class TextEncoder:
 
     Bytes are merged within a piece only, so joining the ids of all pieces gives the ids of the text.
     Prose repeats its words, which makes this several times as fast as encoding every text anew.
-    Special tokens written out in a text are ordinary text.
+    Tokens that the tokenizer file adds to the vocabulary, such as ``<|endoftext|>``, keep their own id
+    where a text spells them out, as in the ``tokenizers`` library.
     """
 
     def __init__(self, tokenizer_file: str):
         self._pieces = _Pieces(tokenizer_file)
+        self._added = self._pieces.added_tokens()
 
     def encode(self, text: str) -> np.ndarray:
         """Token ids of one text as unsigned 32-bit integers."""
+        return np.frombuffer(b"".join(self._sections(text)), "<u4")
+
+    def _sections(self, text: str) -> Iterator[bytes]:
         ids = self._pieces.__getitem__
-        return np.frombuffer(b"".join(
-            b"".join(map(ids, (PLAIN_PIECES if PLAIN.fullmatch(part) else PIECES).findall(part)))
-            for part in _parts(text)), "<u4")
+        # Every second section is an added token, which is a piece of its own.
+        for number, section in enumerate(self._added.split(text) if self._added else [text]):
+            if number % 2:
+                yield ids(section)
+            else:
+                for part in _parts(section):
+                    yield b"".join(map(ids, (PLAIN_PIECES if PLAIN.fullmatch(part) else PIECES).findall(part)))
 
 
 @lru_cache(maxsize=1)

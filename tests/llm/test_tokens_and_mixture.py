@@ -30,9 +30,9 @@ def documents(spark, n=60):
 
 def test_words_encode_like_whole_texts():
     encoder, plain = TextEncoder(default_tokenizer()), Tokenizer.from_file(default_tokenizer())
-    plain.encode_special_tokens = True
     rng = random.Random(2)
-    for text in ["".join(rng.choices(ODD, k=rng.randint(0, 16))) for _ in range(4000)] + texts(1, 20):
+    marked = ["".join(rng.choices([*"ab  \n'", "<|", "|>", "<|endoftext|>"], k=rng.randint(1, 9))) for _ in range(500)]
+    for text in ["".join(rng.choices(ODD, k=rng.randint(0, 16))) for _ in range(4000)] + texts(1, 20) + marked:
         assert encoder.encode(text).tolist() == plain.encode(text, add_special_tokens=False).ids
 
 
