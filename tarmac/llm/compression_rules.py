@@ -31,7 +31,7 @@ WHOLE_BANDS = ((128, 0.0, 1.6), (256, 0.85, 2.1), (512, 1.1, 2.15), (1024, 1.3,
 # The same limits for each full chunk of CHUNK_BYTES.
 CHUNK_BAND = (1.65, 2.5)
 # A text goes when more than this share of its full chunks lies outside CHUNK_BAND.
-CHUNK_SHARE = 0.5
+CHUNK_SHARE = 0.1
 
 # Letters of alphabets that take several bytes each, from Greek to Thai and Tibetan, and Georgian ones.
 WIDE_LETTERS = re.compile(rb"[\xCD-\xDF][\x80-\xBF]|\xE0[\xA4-\xBF][\x80-\xBF]|\xE1(?:\x82[\xA0-\xBF]|\x83[\x80-\xBF])")

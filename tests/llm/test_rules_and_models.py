@@ -58,6 +58,18 @@ def test_bands_fit_letters_of_several_bytes():
         assert not compression_rules.compression_verdict(noise.translate(letters).encode())[2]
 
 
+def test_chunks_reject_long_texts_with_a_bad_part():
+    rng = random.Random(8)
+    good = prose(rng, 2500)[:100_000]
+    noise = "".join(rng.choices("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/", k=20_000))
+    copied = ("The same sentence comes again and again in this part. " * 400)[:15_000]
+    whole = compression_rules.WHOLE_BANDS[-1]
+    assert compression_rules.compression_verdict(good.encode())[1:] == (0, True)
+    for part in (noise, copied):
+        ratio, _, passed = compression_rules.compression_verdict((good[:40_000] + part + good[40_000:80_000]).encode())
+        assert whole[1] <= ratio <= whole[2] and not passed
+
+
 def test_winnowing_guarantees_shared_passages():
     rng, size = random.Random(3), winnowing.GRAM_BYTES + winnowing.WINDOW - 1
     for _ in range(50):
