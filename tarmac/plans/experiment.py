@@ -25,6 +25,8 @@ from tarmac.plans import models, preparation, requests as reqs, tuning
 from tarmac.session import write_and_read
 
 EVALUATION_SCHEMA = "model_key string, metric string, value double"
+# Rows of one partition when models pass over the same rows again and again.
+PARTITION_ROWS = 100_000
 
 
 @dataclass
@@ -36,14 +38,14 @@ class ModelTables:
 
 
 def model_tables(prepared_split: DataFrame, width: int, clamped: str = "features") -> ModelTables:
-    inputs = models.model_inputs(prepared_split, width, "features", clamped).cache()
+    inputs = models.model_inputs(prepared_split, width, "features", clamped)
     return ModelTables(inputs.where(F.col("split") == "train"), inputs.where(F.col("split") == "test"))
 
 
 def standard_tables(flights: DataFrame, work_dir: str,
                     width: int = config.DEFAULT_CLASS_WIDTH) -> ModelTables:
     """Prepared rows (scaled over all rows, as ``prepare_training_table``) split into train/test."""
-    prepared = preparation.prepare_training_table(flights, width)
+    prepared = preparation.prepare_from_typed(preparation.typed_rows(flights, work_dir), width)
     split = write_and_read(preparation.with_split(prepared), f"{work_dir}/prepared")
     return model_tables(split, width)
 
@@ -84,11 +86,13 @@ def predict_test(key: str, tables: ModelTables, overrides: dict[str, float] | No
 def cross_validate_models(tables: ModelTables, keys: list[str],
                           grids: dict[str, list[dict[str, float]]],
                           parallelism: int = 4) -> list[tuning.TunedModel]:
-    """Tune several models; their searches are independent and run from parallel threads."""
-    if parallelism <= 1 or len(keys) <= 1:
-        return [tuning.cross_validate(k, tables.train, grids[k]) for k in keys]
-    with ThreadPoolExecutor(max_workers=min(parallelism, len(keys))) as pool:
-        return list(pool.map(lambda k: tuning.cross_validate(k, tables.train, grids[k]), keys))
+    """Tune several models; their searches are independent and run from parallel threads over one cached table."""
+    train = tables.train.cache()
+    try:
+        with ThreadPoolExecutor(max_workers=min(parallelism, len(keys))) as pool:
+            return list(pool.map(lambda k: tuning.cross_validate(k, train, grids[k]), keys))
+    finally:
+        train.unpersist()
 
 
 def predict_tuned(tuned: list[tuning.TunedModel], tables: ModelTables) -> DataFrame:
@@ -226,13 +230,15 @@ def _scale_in_place(assembled: DataFrame) -> DataFrame:
 
 
 def unit_inputs(prepared: DataFrame, width: int) -> DataFrame:
-    """Prepared rows as the models read them, in partitions sized by their data.
+    """Prepared rows as the models read them, as many partitions as their number needs.
 
     Every fit passes over these rows many times, so callers cache them once for all models that
-    share them and release them when the last is done.
+    share them and release them when the last is done. Forests sample rows by their place in a
+    partition; the places depend on the rows alone, so that a repeated run grows the same trees.
     """
     labelled = prepared.select("*", delay_class(config.REGRESSION_LABEL, width).alias(config.CLASS_LABEL))
-    return models.model_inputs(labelled.hint("rebalance", config.ROW_ID), width, "features", "features_clamped")
+    placed = labelled.repartition(prepared.count() // PARTITION_ROWS + 1, config.ROW_ID).sortWithinPartitions(config.ROW_ID)
+    return models.model_inputs(placed, width, "features", "features_clamped")
 
 
 def fit_unit(unit: FitUnit, inputs: DataFrame, grids: dict[str, list[dict[str, float]]],
@@ -430,13 +436,15 @@ def train_models(flights: DataFrame, requests: DataFrame, catalog: DataFrame,
     options = request_options(requests, catalog, request_id)
     selected = preparation.flights_for_years(flights, list(options.years))
     tables = standard_tables(selected, f"{out_dir}/work", options.class_interval)
-    n_train = tables.train.count()
+    train = tables.train.cache()
+    n_train = train.count()
     grids = models.catalog_grids(catalog)
     rows = []
     for key in options.model_keys:
-        t = tuning.tune(key, tables.train, grids, options.cross_validation)
+        t = tuning.tune(key, train, grids, options.cross_validation)
         save_model(t.model, f"{out_dir}/models/{key}")
         rows.append((key, models.spec_for(key).task, options.cross_validation, n_train))
+    train.unpersist()
     return spark.createDataFrame(
         rows, "model_key string, task string, cross_validated boolean, training_rows bigint")
 

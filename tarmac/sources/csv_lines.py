@@ -35,8 +35,8 @@ def split_fields(text: Column | str = "text") -> Column:
 
 def unquote(field: Column) -> Column:
     """A field without its surrounding quotes; doubled quotes inside become one; empty → NULL."""
-    inner = F.when(field.rlike(r'(?s)^".*"$'),
-                   F.regexp_replace(F.regexp_extract(field, r'(?s)^"(.*)"$', 1), '""', '"')) \
+    inner = F.when(field.rlike(r'(?s)\A".*"\z'),
+                   F.regexp_replace(F.regexp_extract(field, r'(?s)\A"(.*)"\z', 1), '""', '"')) \
         .otherwise(field)
     return F.when(inner != "", inner)
 

@@ -83,3 +83,9 @@ def test_ingest_covers_every_selected_file(spark, small):
     expected = (lines.where("line_no > 1 AND text != ''")
                 .where(csv_lines.file_year().between(config.FIRST_YEAR, config.LAST_YEAR)).count())
     assert rows.count() == expected
+
+
+@pytest.mark.parametrize("ending", ["\u2028", "\r", "\n", "\x85"])
+def test_a_character_after_the_closing_quote_keeps_the_quotes(spark, ending):
+    line = spark.createDataFrame([(f'"q"{ending},"r"',)], "text string")
+    assert line.select(csv_lines.parsed_fields("text")).first()[0] == [f'"q"{ending}', "r"]

@@ -180,3 +180,20 @@ def test_grid_points_first_parameter_slowest():
 def test_tree_grid_binds_to_its_own_estimator():
     est, maps = models.param_maps("rfr", [{"maxDepth": 3.0, "maxBins": 8.0}])
     assert all(p.parent == est.uid for p in maps[0])
+
+
+@pytest.mark.parametrize("key", tuning.SINGLE_TREES)
+def test_one_deep_tree_predicts_like_every_shallower_one(tables, key):
+    train, bins = tables.train.cache(), {"maxBins": 16}
+    deep = models.build_estimator(key, {"maxDepth": 7, **bins}).fit(train)
+    for depth, scored in tuning.predictions_by_depth(deep, tables.test, [1, 3, 5, 7]).items():
+        own = models.build_estimator(key, {"maxDepth": depth, **bins}).fit(train).transform(tables.test)
+        got, want = ([r["prediction"] for r in df.orderBy("row_id").collect()] for df in (scored, own))
+        assert got == pytest.approx(want)
+    train.unpersist()
+
+
+def test_only_single_trees_share_fits_across_depths():
+    points = [{"maxDepth": d, "maxBins": b} for d in (3, 5) for b in (8, 16)]
+    assert tuning.fits_to_share("dtc", points) == [[0, 2], [1, 3]]
+    assert tuning.fits_to_share("rfr", points) == [[0], [1], [2], [3]]
