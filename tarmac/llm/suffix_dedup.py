@@ -164,7 +164,8 @@ def repeated_spans(rows: DataFrame, min_bytes: int, anchor_bytes: int, keep_firs
     folder = run_folder(rows.sparkSession, "suffix_dedup")
     groups = write_and_read(rows.select(*ROW, "row_text").mapInArrow(anchored, GROUPS), f"{folder}/groups")
     matched, still_open = _judge(groups, keep_first, f"{folder}/sets")
-    asked = still_open.groupBy(*ROW).agg(F.collect_list(F.struct("start", "count", "anchor")).alias("asked"))
+    # Rows equal in id and text share what is found for any of them, which is therefore gathered once.
+    asked = still_open.groupBy(*ROW).agg(F.collect_set(F.struct("start", "count", "anchor")).alias("asked"))
     texts = write_and_read(rows.select(*ROW, "row_text").join(asked, ROW).mapInArrow(
         excerpts, "row_id long, row_hash long, anchor long, from long, excerpt binary, "
                   "groups array<struct<start:long,count:long>>"), f"{folder}/excerpts")
@@ -175,8 +176,8 @@ def repeated_spans(rows: DataFrame, min_bytes: int, anchor_bytes: int, keep_firs
         matched = matched.union(more)
         # A text has one excerpt for each anchor, which holds all groups of that anchor.
         ask = texts.drop("groups").join(still_open.groupBy(*ROW, "anchor").agg(
-            F.collect_list(F.struct("start", "count")).alias("groups")), [*ROW, "anchor"])
-    return matched.groupBy(*ROW).agg(F.collect_list(F.struct(
+            F.collect_set(F.struct("start", "count")).alias("groups")), [*ROW, "anchor"])
+    return matched.groupBy(*ROW).agg(F.collect_set(F.struct(
         "start", (F.col("start") + F.col("count") - 1 + min_bytes).alias("stop"))).alias("spans"))
 
 

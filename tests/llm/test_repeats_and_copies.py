@@ -106,3 +106,13 @@ def test_components_of_chains_and_stars(spark):
     rows = components.label_components(spark.createDataFrame(links, "a long, b long")).collect()
     want = {i: 100 for i in range(100, 141)} | {i: 7 for i in range(7, 60)} | {199: 199, 200: 199}
     assert {r["node"]: r["component"] for r in rows} == want and len(rows) == len(want)
+
+
+def test_repeated_rows_share_their_spans(spark):
+    text = " ".join(str(i * 7919 % 10007) for i in range(600))
+    docs = spark.createDataFrame([(1, text)] * 200 + [(2, text)], "doc_id long, text string")
+    rows = suffix_dedup._with_spans(docs, 400, suffix_dedup.ANCHOR_BYTES, False).select("spans").collect()
+    assert len(rows) == 201 and all(len(r["spans"]) <= len(text) for r in rows)
+    cut = suffix_dedup.remove_repeats(docs, keep_first=False).collect()
+    assert all(r["kept"] == b"" for r in cut)
+    assert sorted(len(r["kept"]) for r in suffix_dedup.remove_repeats(docs).collect()) == [0] + [len(text)] * 200
