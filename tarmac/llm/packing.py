@@ -125,7 +125,7 @@ def _batches(windows: Iterable[tuple[int, list[Piece], int | None]], with_tokens
 
 
 def pack_documents(docs: DataFrame, tokenizer_file: str, size: int = SEQUENCE_TOKENS, end_id: int = END_ID,
-                   open_windows: int = OPEN_WINDOWS, with_tokens: bool = True) -> DataFrame:
+                   open_windows: int = OPEN_WINDOWS, with_tokens: bool = True, order: tuple[str, ...] = ()) -> DataFrame:
     """Pieces of packed sequences: where each run of a document's tokens lies in which sequence.
 
     Columns: ``doc_id, start, length, ids_crc32, doc_tokens, sequence_id, offset`` and, if asked
@@ -133,7 +133,12 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, size: int = SEQUENCE_TO
     one piece, and a sequence is filled from offset 0 without gaps; what it lacks to ``size`` is
     padding. A NULL text is an empty document of one token. Repeated rows are packed each, NULL ids
     are kept, an empty table gives no pieces, and other columns of ``docs`` are not read.
+
+    With columns to ``order`` by, documents are packed in that order and sequence numbers follow it, but for the
+    few sequences that are open at a time. Without, they are packed as they lie.
     """
+    if order:
+        docs = docs.repartitionByRange(*order).sortWithinPartitions(*order)
     def pack_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, partition = shared_encoder(tokenizer_file), TaskContext.get().partitionId()
 
