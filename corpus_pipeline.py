@@ -46,7 +46,10 @@ def source_mixture(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def packing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    return pack_documents(docs, default_tokenizer())
+    """Pack in training order, which is that of the mixture's files and of the rows in each."""
+    part = F.regexp_extract("_metadata.file_name", r"^part-(\d+)", 1).try_cast("long").alias("part")
+    placed = docs.select("doc_id", "text", part, F.col("_metadata.file_name").alias("file"), F.col("_metadata.row_index").alias("row"))
+    return pack_documents(placed, default_tokenizer(), order=("part", "file", "row"))
 
 
 STAGES = [
