@@ -12,14 +12,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tarmac import config
-from tarmac.operators import cleaning, features, metrics, profiling
-from tarmac.plans import experiment, forecasting, models, preparation, requests, tuning
+from tarmac.operators import cleaning, error_bars, features, metrics, profiling, yearly
+from tarmac.plans import (delay_models, experiment, forecasting, models, new_files, preparation, requests,
+                          tuning)
 from tarmac.session import run_folder, write_and_read
 from tarmac.sources import csv_lines
 from tarmac.sources.tables import read_table, stream_table
 from tarmac.streaming import flights as stream_flights
 from tarmac.streaming import ingest as stream_ingest
 from tarmac.streaming import metrics as stream_metrics
+from tarmac.streaming import segment_errors
 
 
 def _rows(spark: SparkSession, folder: str) -> DataFrame:
@@ -154,6 +156,27 @@ def approx_category_cardinality(spark: SparkSession, folder: str) -> DataFrame:
     return profiling.approx_category_cardinality(_typed(spark, folder))
 
 
+# --- years compared -------------------------------------------------------------------------
+
+def request_feature_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Split points of every request's years, merged from sketches that are stored once a year."""
+    sketches = write_and_read(yearly.feature_sketches(_rows(spark, folder)),
+                              f"{run_folder(spark, 'request_feature_quantiles')}/sketches")
+    return yearly.request_feature_quantiles(sketches, requests.select_years(_requests(spark, folder)))
+
+
+def new_values_by_year(spark: SparkSession, folder: str) -> DataFrame:
+    sketches = write_and_read(yearly.value_sketches(_typed(spark, folder)),
+                              f"{run_folder(spark, 'new_values_by_year')}/sketches")
+    return yearly.new_values_by_year(sketches)
+
+
+def feature_drift_by_year(spark: SparkSession, folder: str) -> DataFrame:
+    counts = write_and_read(yearly.value_counts(_typed(spark, folder)),
+                            f"{run_folder(spark, 'feature_drift_by_year')}/counts")
+    return yearly.feature_drift_by_year(counts)
+
+
 # --- raw yearly files -----------------------------------------------------------------------
 
 def _lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -262,6 +285,10 @@ def prediction_errors_by_segment(spark: SparkSession, folder: str) -> DataFrame:
                                                 _catalog(spark, folder))
 
 
+def metric_error_bars(spark: SparkSession, folder: str) -> DataFrame:
+    return error_bars.metric_error_bars(_predictions(spark, folder), _catalog(spark, folder))
+
+
 def preview_predictions(spark: SparkSession, folder: str) -> DataFrame:
     return metrics.preview_predictions(_predictions(spark, folder))
 
@@ -313,6 +340,32 @@ def random_forest_classification(spark: SparkSession, folder: str) -> DataFrame:
     return _predict(spark, folder, "rfc")
 
 
+def encoded_feature_gain(spark: SparkSession, folder: str) -> DataFrame:
+    out = run_folder(spark, "encoded_feature_gain")
+    return delay_models.encoded_feature_gain(preparation.typed_rows(_rows(spark, folder), out), out)
+
+
+def early_stopped_boosting(spark: SparkSession, folder: str) -> DataFrame:
+    return delay_models.early_stopped_boosting(_tables(spark, folder, "early_stopped_boosting"),
+                                               run_folder(spark, "early_stopped_boosting_model"))
+
+
+def delay_forecast_ranges(spark: SparkSession, folder: str, percent: int = 90) -> DataFrame:
+    return delay_models.delay_forecast_ranges(_tables(spark, folder, "delay_forecast_ranges"),
+                                              run_folder(spark, "delay_forecast_errors"), percent)
+
+
+def preflight_delay_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    out = run_folder(spark, "preflight_delay_forecast")
+    return delay_models.preflight_delay_forecast(preparation.typed_rows(_rows(spark, folder), out), out)
+
+
+def refresh_delay_model(spark: SparkSession, folder: str) -> DataFrame:
+    """Ingest the landed yearly files as a stream, then see whether the model gains from them."""
+    out = run_folder(spark, "refresh_delay_model")
+    return new_files.refresh_delay_model(_typed(spark, folder), stream_ingest_year_files(spark, folder, f"{out}/ingest"), out)
+
+
 # --- tuning ---------------------------------------------------------------------------------
 
 def _cross_validated(spark: SparkSession, folder: str, keys: list[str], job: str):
@@ -469,6 +522,13 @@ def stream_model_metrics(spark: SparkSession, folder: str, out_dir: str | None =
     return _stream_result(spark, out)
 
 
+def stream_prediction_errors(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    out = out_dir or run_folder(spark, "stream_prediction_errors")
+    stream_flights.run_once(segment_errors.start_segment_errors(
+        stream_table(spark, folder, "delay_predictions"), stream_table(spark, folder, "ontime_rows"), _catalog(spark, folder), out))
+    return segment_errors.segment_errors(spark, out)
+
+
 def stream_ingest_year_files(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
     out = out_dir or run_folder(spark, "stream_ingest_year_files")
     stream_flights.run_once(stream_ingest.start_ingest(stream_table(spark, folder, "ontime_csv_lines"), out))

@@ -217,10 +217,10 @@ def prepare_for_run(typed: DataFrame, out_path: str) -> DataFrame:
     assembled = typed.select(config.ROW_ID, features.feature_array().alias("featuresB4Scale"),
                              F.col(config.TARGET).alias(config.REGRESSION_LABEL),
                              *features.split_columns())
-    return write_and_read(_scale_in_place(assembled), out_path)
+    return write_and_read(scale_in_place(assembled), out_path)
 
 
-def _scale_in_place(assembled: DataFrame) -> DataFrame:
+def scale_in_place(assembled: DataFrame) -> DataFrame:
     """Add ``features`` scaled by training-row ranges and the clamped copy, in one projection."""
     ranges = features.fit_feature_ranges(assembled.where(F.col("split") == "train"),
                                          "featuresB4Scale")

@@ -10,9 +10,9 @@ small aggregate after each batch.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tarmac import config
 from tarmac.operators import metrics
@@ -69,10 +69,14 @@ def start_model_metrics(scores: DataFrame, catalog: DataFrame, out_dir: str,
 
     writer = (stats.writeStream.outputMode("complete").foreachBatch(write)
               .option("checkpointLocation", f"{out_dir}/checkpoint"))
+    return start_on_disk(scores.sparkSession, writer, once)
+
+
+def start_on_disk(spark: SparkSession, writer: DataStreamWriter, once: bool) -> StreamingQuery:
+    """Start a stream whose state, such as the ids of all records seen, grows without end and so belongs on disk."""
     writer = writer.trigger(availableNow=True) if once else writer.trigger(processingTime="30 seconds")
-    # The ids of all records seen grow without end, so this stream keeps its state on disk. A query
-    # takes over the session's settings when it starts.
-    conf, before = scores.sparkSession.conf, scores.sparkSession.conf.get(STATE_STORE)
+    # A query takes over the session's settings when it starts.
+    conf, before = spark.conf, spark.conf.get(STATE_STORE)
     conf.set(STATE_STORE, "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
     try:
         return writer.start()
