@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -72,7 +73,7 @@ def refresh_delay_model(known: DataFrame, landed: DataFrame, out_dir: str) -> Da
     for name, sides in (("current", ["known"]), ("refreshed", ["known", "train"])):
         chosen = rows.filter(F.col("split").isin(sides))
         ranges = features.fit_feature_ranges(chosen)
-        inputs = [models.array_to_vector(ranges.scale("features")).alias(models.VECTOR), config.REGRESSION_LABEL, config.ROW_ID]
+        inputs = [array_to_vector(ranges.scale("features")).alias(models.VECTOR), config.REGRESSION_LABEL, config.ROW_ID]
         model = models.build_estimator("lr", SETTINGS["lr"]).fit(chosen.select(*inputs))
         fits[name] = model, ranges
         parts.append(tuning.score(model, "lr", rows.filter("split = 'test'").select(*inputs)).withColumn("candidate", F.lit(name)))
