@@ -18,7 +18,9 @@ from tarmac import config
 from tarmac.operators import metrics
 from tarmac.streaming.flights import write_batch_result
 
-STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+# Joins keep one store a partition instead of four, each of which takes several megabytes even when it is empty.
+STATE_ON_DISK = {"spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+                 "spark.sql.streaming.join.stateFormatVersion": "3"}
 
 
 def _sufficient_statistics(scores: DataFrame, regression_keys: list[str],
@@ -76,9 +78,11 @@ def start_on_disk(spark: SparkSession, writer: DataStreamWriter, once: bool) ->
     """Start a stream whose state, such as the ids of all records seen, grows without end and so belongs on disk."""
     writer = writer.trigger(availableNow=True) if once else writer.trigger(processingTime="30 seconds")
     # A query takes over the session's settings when it starts.
-    conf, before = spark.conf, spark.conf.get(STATE_STORE)
-    conf.set(STATE_STORE, "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
+    before = {name: spark.conf.get(name) for name in STATE_ON_DISK}
+    for name, value in STATE_ON_DISK.items():
+        spark.conf.set(name, value)
     try:
         return writer.start()
     finally:
-        conf.set(STATE_STORE, before)
+        for name, value in before.items():
+            spark.conf.set(name, value)
