@@ -4,7 +4,7 @@ The score of a token is how often it follows the two tokens before it; where tha
 often it follows the last one, times 0.4, and then how frequent it is, times 0.4 again. A document's
 own n-grams are taken out of all counts, or every text would look familiar to the model.
 
-Documents are dealt into blocks of a few megabytes. A block counts its own n-grams and sends each
+Each text is encoded once, and its token ids are dealt into blocks of a few megabytes of text. A block counts its own n-grams and sends each
 distinct one to the partition that its hash names. There the counts of all blocks are added up and
 the totals go back to the blocks that asked, which score their documents. N-grams travel once for each
 block, not once for each occurrence, as sorted and compressed lists.
@@ -78,6 +78,18 @@ def _unpack(data: bytes) -> np.ndarray:
     return np.cumsum(np.frombuffer(zstandard.decompress(data), np.int64))
 
 
+def _narrow(ids: np.ndarray) -> bytes:
+    """Token ids in two bytes each where they fit, or else in four."""
+    return ids.astype("<u2" if not len(ids) or ids.max() < 1 << 16 else "<u4").tobytes()
+
+
+def _token_ids(block: pa.Table) -> list[np.ndarray]:
+    return [np.frombuffer(ids.as_py(), f"<u{len(ids.as_py()) // n.as_py()}") if n.as_py() else np.zeros(0, "<u2")
+            for ids, n in zip(block.column("ids"), block.column("n_tokens"))]
+
+
+TOKENS = pa.schema([("doc_id", pa.int64()), ("block", pa.int64()), ("n_tokens", pa.int64()), ("ids", pa.binary())])
+TOKENS_DDL = "doc_id long, block long, n_tokens long, ids binary"
 MESSAGE = pa.schema([("part", pa.int64()), ("block", pa.int64()), ("codes", pa.binary()), ("counts", pa.binary())])
 MESSAGE_DDL = "part long, block long, codes binary, counts binary"
 SCORES = pa.schema([("doc_id", pa.int64()), ("n_tokens", pa.int64()), ("log_score", pa.float64())])
@@ -92,21 +104,26 @@ def score_documents(docs: DataFrame, tokenizer_file: str, block_bytes: int = BLO
     """
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     blocks = size // block_bytes + 1
-    dealt = docs.select(F.col("doc_id").cast("long"), "text",
+    texts = docs.select(F.col("doc_id").cast("long"), "text",
                         F.pmod(F.xxhash64("doc_id", "text"), F.lit(blocks)).alias("block"))
 
-    def encode(block: pa.Table) -> list[np.ndarray]:
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = shared_encoder(tokenizer_file)
-        return [encoder.encode(t.as_py() or "") for t in block.column("text")]
+        for batch in batches:
+            ids = [encoder.encode(t.as_py() or "") for t in batch.column("text")]
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("doc_id"), batch.column("block"), pa.array(map(len, ids), pa.int64()),
+                 pa.array(map(_narrow, ids), pa.binary())], schema=TOKENS)
 
     def ask(block: pa.Table) -> pa.Table:
-        codes, counts = count_ngrams(encode(block))
-        part = (scramble(codes.view(np.uint64)) % np.uint64(blocks)).astype(np.int64)
+        codes, counts = count_ngrams(_token_ids(block))
+        # Numbers of 16 bits or fewer are sorted in linear time.
+        part = (scramble(codes.view(np.uint64)) % np.uint64(blocks)).astype(np.min_scalar_type(blocks))
         order = np.argsort(part, kind="stable")
-        parts, starts = np.unique(part[order], return_index=True)
+        starts = np.flatnonzero(np.diff(part[order])) + 1
         number = block.column("block")[0].as_py()
-        rows = [(int(p), number, _pack(codes[chosen]), _pack(counts[chosen]))
-                for p, chosen in zip(parts, np.split(order, starts[1:]))]
+        rows = [(int(part[chosen[0]]), number, _pack(codes[chosen]), _pack(counts[chosen]))
+                for chosen in np.split(order, starts)]
         return _table(rows, MESSAGE)
 
     def add_up(part: pa.Table) -> pa.Table:
@@ -124,9 +141,10 @@ def score_documents(docs: DataFrame, tokenizer_file: str, block_bytes: int = BLO
         order = np.argsort(codes)
         codes, totals = codes[order], totals[order]
         rows = [(doc_id.as_py(), len(ids), float(score_tokens(ids, codes, totals).sum()))
-                for doc_id, ids in zip(block.column("doc_id"), encode(block))]
+                for doc_id, ids in zip(block.column("doc_id"), _token_ids(block))]
         return _table(rows, SCORES)
 
+    dealt = texts.mapInArrow(encode, TOKENS_DDL)
     answers = dealt.groupBy("block").applyInArrow(ask, MESSAGE_DDL).groupBy("part").applyInArrow(add_up, MESSAGE_DDL)
     return dealt.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(
         score, "doc_id long, n_tokens long, log_score double")
