@@ -139,6 +139,7 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, size: int = SEQUENCE_TO
     """
     if order:
         docs = docs.repartitionByRange(*order).sortWithinPartitions(*order)
+
     def pack_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, partition = shared_encoder(tokenizer_file), TaskContext.get().partitionId()
 

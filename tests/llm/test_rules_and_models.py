@@ -9,6 +9,7 @@ from collections import Counter
 import numpy as np
 
 from tarmac.llm import compression_rules, quality_crf, toxicity, winnowing
+from tarmac.llm.hashing import BlockHashes
 from tarmac.llm.winnowing import likeness, winnow
 
 WORDS = "lamp river stone walks under seven quiet green houses while nobody watches the old road".split()
@@ -83,6 +84,20 @@ def test_winnowing_guarantees_shared_passages():
     assert [int(p) for p in np.cumsum(winnow(b"z" * 50, 4, 8)["step"].astype(int))] == list(range(7, 47))  # rightmost of equals
 
 
+def test_winnowing_keeps_the_smallest_of_every_window():
+    rng, gram, window = random.Random(10), 5, 7
+    for _ in range(100):
+        text = bytes(rng.choices(b"ab", k=rng.randint(gram + window, 90)))
+        hashes = [int(h) for h in BlockHashes(np.frombuffer(text, np.uint8)).each(gram)]
+        grams = [text[i:i + gram] for i in range(len(hashes))]
+        assert len(set(zip(grams, hashes))) == len(set(grams)) == len(set(hashes))
+        # Of equal hashes the rightmost counts.
+        kept = sorted({min(range(i, i + window), key=lambda j: (hashes[j] >> 20, -j)) for i in range(len(hashes) - window + 1)})
+        got = winnow(text, gram, window)
+        assert np.cumsum(got["step"].astype(int)).tolist() == kept
+        assert got["hash"].tolist() == [hashes[j] >> 32 for j in kept]
+
+
 def test_edits_follow_the_order_of_ids(spark):
     rng = random.Random(4)
     rows = [(i * i - 50, prose(rng, rng.randint(0, 6))) for i in range(1, 80)]
@@ -136,3 +151,15 @@ def test_toxicity_is_learned_from_texts_and_found_in_sentences():
     judged = [model.judge(t) for t in texts[500:]]
     assert np.mean([(score >= 0.5) == bool(y) for (score, _, _), y in zip(judged, labels[500:])]) > 0.97
     assert all(re.search("blockhead|dimwit", where) for (score, _, where), y in zip(judged, labels[500:]) if y and score > 0.5)
+
+
+def test_a_text_is_toxic_if_any_sentence_is():
+    rng = random.Random(11)
+    weights = np.random.default_rng(11).gamma(0.1, 1.0, toxicity.FEATURES).astype(np.float32)
+    model = toxicity.SentenceModel(weights, -4.0)
+    for text in ["", "...", *(prose(rng, n) for n in (1, 2, 5, 9) * 10)]:
+        odds = [-4.0 + sum(float(weights[f]) for w in re.findall(r"\w+", part) for f in toxicity.word_features(w))
+                for part in re.split(r"[.!?\n]", text.lower())]
+        chances = [1 / (1 + np.exp(-z)) for z in odds]
+        score, worst, _ = model.judge(text)
+        assert np.isclose(score, 1 - np.prod([1 - c for c in chances]), atol=1e-6) and np.isclose(worst, max(chances), atol=1e-6)

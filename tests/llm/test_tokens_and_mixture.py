@@ -48,6 +48,25 @@ def test_token_files_read_back(spark):
         start += len(ids)
 
 
+def test_documents_go_where_they_fit_best():
+    rng, size, open_windows = random.Random(12), 50, 4
+    lengths = [rng.randint(1, 49) for _ in range(500)]
+    windows, want = [[] for _ in range(open_windows)], []
+    for doc, length in enumerate(lengths):
+        rooms = [size - sum(lengths[d] for d in w) for w in windows]
+        fitting = [i for i, room in enumerate(rooms) if room >= length]
+        place = min(fitting or range(open_windows), key=lambda i: rooms[i])
+        if not fitting:
+            want.append(windows[place])
+            windows[place] = []
+        windows[place].append(doc)
+        if rooms[place] == length:
+            want.append(windows[place])
+            windows[place] = []
+    packed = packing.pack(((d, np.zeros(n, np.uint32)) for d, n in enumerate(lengths)), size, open_windows)
+    assert [[p.doc[0] for p in window] for _, window in zip(want, packed)] == want
+
+
 def test_packing_holds_every_token_once(spark):
     rows, docs = documents(spark)
     encoder, size = TextEncoder(default_tokenizer()), 64
