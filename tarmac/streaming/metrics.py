@@ -78,8 +78,10 @@ def start_on_disk(spark: SparkSession, writer: DataStreamWriter, once: bool) ->
     """Start a stream whose state, such as the ids of all records seen, grows without end and so belongs on disk."""
     writer = writer.trigger(availableNow=True) if once else writer.trigger(processingTime="30 seconds")
     # A query takes over the session's settings when it starts.
-    before = {name: spark.conf.get(name) for name in STATE_ON_DISK}
-    for name, value in STATE_ON_DISK.items():
+    # A query that stops when its input is read has no use for stores kept open for the next batch.
+    settings = STATE_ON_DISK | {"spark.sql.streaming.stateStore.unloadOnCommit": str(once).lower()}
+    before = {name: spark.conf.get(name) for name in settings}
+    for name, value in settings.items():
         spark.conf.set(name, value)
     try:
         return writer.start()
