@@ -16,9 +16,9 @@ def dealt_anew(table: DataFrame, key: str) -> DataFrame:
     """``table`` after a shuffle of its own, so that a join on ``key`` starts from two plain shuffles.
 
     Spark splits a key with very many rows only in such joins, not where one side was just grouped
-    by the same key.
+    by the same key. The join is a sort-merge join, as a broadcast would build the table on the driver.
     """
-    return table.repartition(F.xxhash64(F.lit("deal"), key))
+    return table.repartition(F.xxhash64(F.lit("deal"), key)).hint("merge")
 
 
 def _large_star(links: DataFrame) -> DataFrame:

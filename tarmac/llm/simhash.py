@@ -9,7 +9,9 @@ fingerprint; four exact quarters would need four, but their 16-bit keys hold 32,
 unrelated fingerprints each.
 
 Copies are folded into one fingerprint before the join, and a variant's fingerprints yield links
-that connect them, not all their pairs.
+that connect them, not all their pairs. All these tables grow with the documents, so their joins are
+sort-merge joins: files of fingerprints are small enough to be broadcast long after their rows are
+too many for the driver.
 """
 
 from __future__ import annotations
@@ -145,12 +147,12 @@ def near_groups(docs: DataFrame, shingle_words: int = SHINGLE_WORDS,
                             f"{folder}/fingerprints")
     kinds = write_and_read(prints.groupBy("bits").agg(F.min("doc_id").alias("least")), f"{folder}/kinds")
     components = label_components(near_links(kinds.select("bits"), max_distance))
-    labelled = kinds.join(components, kinds["bits"] == components["node"], "left").select(
+    labelled = kinds.join(components.hint("merge"), kinds["bits"] == components["node"], "left").select(
         "bits", "least", F.coalesce("component", "bits").alias("component"))
     smallest = labelled.groupBy("component").agg(F.min("least").alias("component_id"))
     groups = write_and_read(labelled.join(dealt_anew(smallest, "component"), "component").select(
         "bits", "component_id"), f"{folder}/groups")
-    return prints.join(groups, "bits").select("doc_id", "bits", "component_id")
+    return prints.join(groups.hint("merge"), "bits").select("doc_id", "bits", "component_id")
 
 
 def drop_near_copies(docs: DataFrame, shingle_words: int = SHINGLE_WORDS,

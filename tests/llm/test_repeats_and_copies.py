@@ -116,3 +116,11 @@ def test_repeated_rows_share_their_spans(spark):
     cut = suffix_dedup.remove_repeats(docs, keep_first=False).collect()
     assert all(r["kept"] == b"" for r in cut)
     assert sorted(len(r["kept"]) for r in suffix_dedup.remove_repeats(docs).collect()) == [0] + [len(text)] * 200
+
+
+def test_near_copies_are_joined_without_tables_on_the_driver(spark):
+    docs = spark.createDataFrame([(i, f"some words of text {i // 2}") for i in range(20)], "doc_id long, text string")
+    links = spark.createDataFrame([(1, 2), (2, 3)], "a long, b long")
+    for result in (simhash.near_groups(docs), components._large_star(links), components._small_star(links)):
+        plan = result._jdf.queryExecution().executedPlan().toString()
+        assert "SortMergeJoin" in plan and "Broadcast" not in plan
