@@ -6,6 +6,8 @@ their accuracy and not on the number of flights.
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -13,9 +15,10 @@ from tarmac import config
 from tarmac.functions import sql_expr
 from tarmac.operators import cleaning
 
-# Sketch sizes. Ranks of merged quantile sketches are off by about 0.0002 of the rows, far below the
-# 0.001 promised; distinct values are counted exactly up to 2^18 of them.
+# Sketch sizes. Ranks from quantile sketches are off by about 0.0002 of the rows and marks lie 0.00025 of them
+# apart, together far below the 0.001 promised; distinct values are counted exactly up to 2^18 of them.
 QUANTILE_K = 16384
+MARKS = 4096
 DISTINCT_LG_K = 18
 QUANTILES = 32
 NEW_VALUE_COLUMNS = ("TailNum", "Origin", "Dest")
@@ -41,16 +44,46 @@ def feature_sketches(flights: DataFrame) -> DataFrame:
 def request_feature_quantiles(sketches: DataFrame, request_years: DataFrame) -> DataFrame:
     """(request_id, feature, k, value): the k/32 quantiles of each feature over the years of every request.
 
-    ``request_years(request_id, year)`` lists the years; requests for the same years share one merge.
+    ``request_years(request_id, year)`` lists the years. Merging sketches anew for every set of years would take
+    longest by far. Flights up to a value add up over years, so the marks of the selectable years, a few
+    thousand numbers each, go to every task, which adds those that a request selects.
     """
-    chosen = request_years.groupBy("request_id").agg(F.sort_array(F.collect_set("year")).alias("years"))
-    sets = chosen.select("years").distinct().select("years", F.explode(F.col("years").cast("array<string>")).alias("load_year"))
-    ranks = F.array(*[F.lit(k / QUANTILES) for k in range(1, QUANTILES)])
-    merged = sets.join(sketches, "load_year").groupBy("years", "feature").agg(
-        F.kll_merge_agg_bigint("sketch", QUANTILE_K).alias("sketch"))
-    values = merged.select("years", "feature", F.kll_sketch_get_quantile_bigint("sketch", ranks).alias("values"))
-    return chosen.join(values, "years").select("request_id", "feature", F.posexplode("values").alias("k", "value")).select(
-        "request_id", "feature", (F.col("k") + 1).alias("k"), F.col("value").cast("double"))
+    selectable = [str(y) for y in range(config.FIRST_YEAR, config.LAST_YEAR + 1)]
+    steps = F.lit([i / MARKS for i in range(MARKS + 1)])
+    found = sketches.filter(F.col("load_year").isin(selectable)).select(
+        "load_year", "feature", F.kll_sketch_get_n_bigint("sketch").alias("n"),
+        F.kll_sketch_get_quantile_bigint("sketch", steps).alias("marks")).collect()
+    tables = []
+    for feature in config.FEATURE_COLUMNS:
+        own = [r for r in found if r["feature"] == feature]
+        values = np.unique(np.array([r["marks"] for r in own], np.int64))
+        upto = np.zeros((len(selectable), len(values)))
+        for r in own:
+            # The mark of a step is the first value that covers this share of the flights.
+            covers = np.ceil(np.arange(-1, MARKS + 1).clip(0) * r["n"] / MARKS)
+            upto[selectable.index(r["load_year"])] = covers[np.searchsorted(r["marks"], values, "right")]
+        tables.append((values, upto))
+    shares = np.arange(1, QUANTILES) / QUANTILES
+
+    def quantiles(years: pa.Array) -> pa.Array:
+        out = []
+        for chosen in years.to_pylist():
+            rows, cells = [y - config.FIRST_YEAR for y in chosen], []
+            for values, upto in tables:
+                covered = upto[rows].sum(axis=0)
+                if len(covered) and covered[-1]:
+                    cells.append(values[np.searchsorted(covered, shares * covered[-1])])
+            out.append(np.concatenate(cells) if cells else None)
+        return pa.array(out, pa.list_(pa.int64()))
+
+    # Requests are few bytes but some work each, so they are spread over all tasks.
+    tasks = int(sketches.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    chosen = request_years.filter(F.col("year").between(config.FIRST_YEAR, config.LAST_YEAR)).repartition(
+        tasks, "request_id").groupBy("request_id").agg(F.collect_set("year").alias("years"))
+    each = chosen.select("request_id", F.posexplode(F.arrow_udf(quantiles, "array<bigint>")("years")).alias("place", "value"))
+    feature = F.element_at(F.lit(list(config.FEATURE_COLUMNS)), F.expr(f"CAST(place DIV {QUANTILES - 1} AS INT) + 1"))
+    return each.select("request_id", feature.alias("feature"), (F.col("place") % (QUANTILES - 1) + 1).alias("k"),
+                       F.col("value").cast("double"))
 
 
 # --- values that no earlier year has ------------------------------------------------------------

@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tarmac import config, jobs
-from tarmac.operators import cleaning, error_bars, metrics
+from tarmac.operators import cleaning, error_bars, metrics, yearly
 from tarmac.plans import requests
 from tarmac.sources.tables import read_table
 
@@ -97,3 +97,19 @@ def test_merged_sketches_keep_every_rank(spark, data_root):
         assert (np.diff(found) >= 0).all() and np.isin(found, data).all()
         assert (np.searchsorted(data, found, "right") >= (share - 0.001) * len(data)).all()
         assert (len(data) - np.searchsorted(data, found) >= (1 - share - 0.001) * len(data)).all()
+
+
+def test_requests_add_up_marks_instead_of_merging_sketches(spark):
+    flights = [(str(year), v) for year, values in ((2001, range(10)), (2002, range(100, 130))) for v in values]  # made up
+    sketches = spark.createDataFrame(flights, "load_year string, v long").groupBy("load_year").agg(
+        F.kll_sketch_agg_bigint("v", yearly.QUANTILE_K).alias("sketch")).select(
+        "load_year", F.explode(F.lit(list(config.FEATURE_COLUMNS))).alias("feature"), "sketch")
+    years = spark.createDataFrame([(1, 2001), (2, 2001), (2, 2002), (3, 1999)], "request_id long, year int")
+    result = yearly.request_feature_quantiles(sketches, years)
+    assert "kll_merge" not in result._jdf.queryExecution().toString()
+    got = {(r["request_id"], r["feature"], r["k"]): r["value"] for r in result.collect()}
+    assert len(got) == 2 * 7 * 31
+    both = [*range(10), *range(100, 130)]
+    for k in range(1, 32):
+        assert got[1, "TaxiOut", k] == math.ceil(k * 10 / 32) - 1
+        assert got[2, "Distance", k] == both[math.ceil(k * 40 / 32) - 1]
