@@ -41,16 +41,19 @@ def _parts(text: str) -> Iterator[str]:
 
 
 class _Pieces(dict):
-    """Ids of pieces, as little-endian unsigned 32-bit integers; it starts afresh when it is full.
+    """Ids of pieces, as little-endian unsigned 32-bit integers.
 
-    Pieces of more than ``longest`` characters rarely come again and are not kept.
+    When ``most`` pieces are held, they become the older half and a new half begins, which takes over those that
+    come again. So common pieces stay and memory holds twice ``most`` at any time. Pieces of more than
+    ``longest`` characters rarely come again and are not kept.
     """
 
-    def __init__(self, tokenizer_file: str, most: int = 950_000, longest: int = 12):
+    def __init__(self, tokenizer_file: str, most: int = 250_000, longest: int = 12):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = Tokenizer.from_file(tokenizer_file)
         self._tokenizer.pre_tokenizer = ByteLevel(add_prefix_space=False, use_regex=False)  # pieces are cut already
         self._most, self._longest = most, longest
+        self._older: dict[str, bytes] = {}
 
     def added_tokens(self) -> re.Pattern | None:
         """What finds the added tokens in a text, the longest first."""
@@ -58,9 +61,12 @@ class _Pieces(dict):
         return re.compile(f"({'|'.join(map(re.escape, tokens))})") if tokens else None
 
     def __missing__(self, piece: str) -> bytes:
-        ids = array("I", self._tokenizer.encode(piece, add_special_tokens=False).ids).tobytes()
+        ids = self._older.get(piece)
+        if ids is None:
+            ids = array("I", self._tokenizer.encode(piece, add_special_tokens=False).ids).tobytes()
         if len(piece) <= self._longest:
             if len(self) >= self._most:
+                self._older = dict(self)
                 self.clear()
             self[piece] = ids
         return ids

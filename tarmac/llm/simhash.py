@@ -162,7 +162,7 @@ def drop_near_copies(docs: DataFrame, shingle_words: int = SHINGLE_WORDS,
     Rows that share an id count as one document and stay or go together; rows without an id stay.
     """
     copies = near_groups(docs, shingle_words, max_distance).filter("doc_id <> component_id").select("doc_id")
-    return docs.join(copies.distinct(), "doc_id", "left_anti").select(*[docs[c] for c in docs.columns])
+    return docs.join(copies.distinct().hint("merge"), "doc_id", "left_anti").select(*[docs[c] for c in docs.columns])
 
 
 def document_near_copies(spark: SparkSession, folder: str) -> DataFrame:

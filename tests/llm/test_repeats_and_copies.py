@@ -124,3 +124,10 @@ def test_near_copies_are_joined_without_tables_on_the_driver(spark):
     for result in (simhash.near_groups(docs), components._large_star(links), components._small_star(links)):
         plan = result._jdf.queryExecution().executedPlan().toString()
         assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
+def test_copies_are_dropped_without_tables_on_the_driver(spark):
+    docs = spark.createDataFrame([(i, f"some words of text {i // 2}") for i in range(20)], "doc_id long, text string")
+    kept = simhash.drop_near_copies(docs)
+    assert "Broadcast" not in kept._jdf.queryExecution().executedPlan().toString()
+    assert {i for i, in kept.select("doc_id").collect()} == set(range(0, 20, 2))

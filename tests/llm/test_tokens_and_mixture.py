@@ -136,3 +136,14 @@ def test_language_model_scores_match_plain_counts(spark):
                     score = 0.4 ** (min(i, 2) + 1 - n) * other[gram] / other[gram[:-1]]
             total += math.log(score)
         assert math.isclose(r["log_score"], total, rel_tol=1e-9, abs_tol=1e-9) and r["n_tokens"] == len(t)
+
+
+def test_remembered_pieces_are_bounded_and_common_ones_stay():
+    from tarmac.llm.encoding import _Pieces, default_tokenizer
+
+    pieces = _Pieces(default_tokenizer(), most=4)
+    first = pieces[" the"]
+    for n in range(40):  # made-up words
+        assert pieces[f" w{n}"] and pieces[" the"] == first
+        assert len(pieces) + len(pieces._older) <= 8
+        assert " the" in pieces
