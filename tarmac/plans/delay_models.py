@@ -44,7 +44,7 @@ def encoded_feature_gain(typed: DataFrame, out_dir: str) -> DataFrame:
     Thousands of columns are too many for the normal equations, whose matrix grows with their square. That fit
     goes down the gradient instead, until further steps change nothing.
     """
-    rows = write_and_read(encoded_features(typed), f"{out_dir}/encoded").cache()
+    rows = experiment.evenly(write_and_read(encoded_features(typed), f"{out_dir}/encoded")).cache()
     parts = []
     for name, settings in (("numeric", {"solver": "normal"}), ("encoded", {"solver": "l-bfgs", "maxIter": 2000, "tol": 1e-12})):
         estimator = models.build_estimator("lr", PENALTY).setParams(featuresCol=name, **settings)

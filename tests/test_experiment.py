@@ -109,3 +109,14 @@ def test_tuning_keeps_grid_order_and_picks_the_best_point(spark, small):
         assert tuned.best_point == tuned.mean_metrics.index(best)
         scored = experiment.predict_tuned([tuned], tables)
         assert scored.count() == tables.test.count() and scored.columns == ["model_key", "row_id", "prediction"]
+
+
+def test_training_rows_for_many_passes_lie_in_even_partitions(spark, small, monkeypatch):
+    monkeypatch.setattr(experiment, "PARTITION_ROWS", 40)
+    rows = read_table(spark, small, "ontime_rows")
+    usual = experiment.standard_tables(rows, run_folder(spark, "even-test"))
+    even = experiment.standard_tables(rows, run_folder(spark, "even-test"), many_passes=True)
+    sizes = [r["count"] for r in even.train.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == usual.train.count() and max(sizes) < 3 * 40
+    columns = ["row_id", "regressionLabel", "classLabel", "fold", "featureVector"]
+    assert sorted(map(str, even.train.select(columns).collect())) == sorted(map(str, usual.train.select(columns).collect()))
