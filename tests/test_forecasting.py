@@ -53,3 +53,11 @@ def test_fit_summary_names_each_model(spark, small):
         assert [r["model_key"] for r in got] == ["lr", "nbc"]
         assert all(r["fit_seconds"] > 0 and r["training_rows"] == got[0]["training_rows"] > 0 for r in got)
         assert all((r["point"] is not None) == (r["params"] is not None) == (r["mean_metric"] is not None) == tuned for r in got)
+
+
+def test_flights_are_placed_once_for_all_years(spark, small, monkeypatch):
+    placed, calls = experiment.placed, []
+    monkeypatch.setattr(experiment, "placed", lambda rows, *count: calls.append(1) or placed(rows, *count))
+    rows = read_table(spark, small, "ontime_rows").where(F.col("Year").isin("2001", "2002", "2003", "2004"))
+    assert forecasting.walk_forward_evaluation(rows, run_folder(spark, "walk-once-test")).count() == 9
+    assert len(calls) == 1
