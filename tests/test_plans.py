@@ -18,6 +18,11 @@ def test_typing_stays_in_the_jvm_and_pushes_the_cancel_filter(spark, small):
     assert "Exchange" not in plan
 
 
+def test_typing_converts_each_field_once(spark, small):
+    plan = cleaning.type_flight_columns(read_table(spark, small, "ontime_rows"))._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("RLIKE") == 12
+
+
 def test_projections_do_not_shuffle(spark, small):
     assert "Exchange" not in _plan(cleaning.drop_leakage_columns(read_table(spark, small, "ontime_rows")))
 
