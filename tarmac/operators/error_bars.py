@@ -15,36 +15,48 @@ from tarmac import config
 from tarmac.operators import metrics
 
 RESAMPLES = 100
+TASKS_OF_GROUP = 8  # at most, so that one run with most of the records keeps several busy
+_LOW_BITS = (1 << 31) - 1
 
 
-def draw(resample: Column, key: Column) -> Column:
-    """A number from 0 to below 1 that depends on the resample and the record's id alone."""
-    digest = F.md5(F.concat_ws(":", resample.cast("string"), key.cast("string")))
-    return F.conv(F.substring(digest, 1, 8), 16, 10).cast("double") / F.lit(2.0**32)
+def poisson_count(digest: Column) -> Column:
+    """The smallest count that a Poisson variable of mean 1 stays within with more than this probability.
 
-
-def poisson_count(drawn: Column) -> Column:
-    """The smallest count that a Poisson variable of mean 1 stays within with more than this probability."""
+    The probability is the number that the first 8 hex digits of ``digest`` write, divided by 2^32. Hex
+    texts sort like their numbers, so the digest is compared as it is.
+    """
     shares = [math.exp(-1) / math.factorial(k) for k in range(13)]
-    count = F.lit(len(shares))  # beyond every number drawn, as those end below 1 - 2^-33
-    for k in reversed(range(len(shares))):
-        count = F.when(drawn < sum(shares[:k + 1]), k).otherwise(count)
+    ends = [math.ceil(sum(shares[:k + 1]) * 2**32) for k in range(len(shares))]
+    count = F.lit(len(ends) - 1)  # its end lies beyond every number of 8 digits
+    for k in reversed(range(len(ends) - 1)):
+        count = F.when(digest < f"{ends[k]:08x}", k).otherwise(count)
     return count
 
 
 def resampled(scores: DataFrame, resamples: int = RESAMPLES) -> DataFrame:
-    """Each record once for every resample in which it counts, with its ``times``."""
-    drawn = scores.withColumn("resample", F.explode(F.sequence(F.lit(0), F.lit(resamples)))).withColumn(
-        "drawn", draw(F.col("resample"), F.col("prediction_id")))
+    """Each record once for every resample in which it counts, with its ``times``.
+
+    Digests are made while a record is multiplied, so that filter and count read the same one.
+    """
+    key = F.concat(F.lit(":"), F.col("prediction_id").cast("string"))
+    draws = F.transform(F.sequence(F.lit(0), F.lit(resamples)), lambda b: F.struct(
+        b.alias("resample"), F.md5(F.concat(b.cast("string"), F.col("key"))).alias("digest")))
+    drawn = scores.withColumn("key", key).select(*scores.columns, F.inline(draws))
     # Resample 0 is the records as they are.
-    return drawn.withColumn("times", F.when(F.col("resample") == 0, 1).otherwise(poisson_count(F.col("drawn")))).filter("times > 0")
+    return drawn.withColumn("times", F.when(F.col("resample") == 0, 1).otherwise(poisson_count(F.col("digest")))).filter("times > 0")
 
 
 def _regression(scores: DataFrame, group: tuple[str, ...]) -> DataFrame:
     times, label, error = F.col("times"), F.col("label").cast("bigint"), F.col("prediction") - F.col("label")
-    exact = [(F.sum((times * value).cast("decimal(38,0)"))).alias(name)
-             for name, value in (("n", F.lit(1)), ("s", label), ("q", label * label))]
-    sums = scores.groupBy(*group).agg(F.sum(times * error * error).alias("sse"), *exact)
+    square = label * label
+    # Squares are added up in two parts, which stay exact in 64 bits.
+    exact = [F.sum(value.cast("bigint")).alias(name) for name, value in (
+        ("n", times), ("s", times * label), ("high", times * F.shiftright(square, 31)),
+        ("low", times * square.bitwiseAND(_LOW_BITS)))]
+    whole = {c: F.col(c).cast("decimal(38,0)") for c in ("n", "s", "high", "low")}
+    sums = scores.groupBy(*group).agg(F.sum(times * error * error).alias("sse"), *exact).select(
+        *group, "sse", whole["n"].alias("n"), whole["s"].alias("s"),
+        (whole["high"] * F.lit(_LOW_BITS + 1) + whole["low"]).cast("decimal(38,0)").alias("q"))
     n = F.col("n").cast("double")
     # Sums of whole numbers are exact, so labels that are all equal give a variance of exactly 0.
     variance = (F.col("n") * F.col("q") - F.col("s") * F.col("s")).cast("double") / n / n
@@ -54,10 +66,25 @@ def _regression(scores: DataFrame, group: tuple[str, ...]) -> DataFrame:
 
 
 def _classification(scores: DataFrame, group: tuple[str, ...]) -> DataFrame:
-    confusion = scores.groupBy(*group, F.col("label").cast("int").alias("label"),
-                               F.col("prediction").cast("double").alias("prediction")).agg(F.sum("times").alias("n"))
-    return metrics.long_metrics(metrics.classification_metrics_from_confusion(confusion, group),
-                                config.CLASSIFICATION_METRICS, group)
+    """As ``metrics.classification_metrics_from_confusion``, from sums by class.
+
+    A resample's confusion table has nearly as many cells as records; its sums by class are far fewer.
+    """
+    times, none = F.col("times"), F.lit(0)
+    label, prediction = F.col("label").cast("int").cast("double"), F.col("prediction").cast("double")
+    parts = F.array(
+        F.struct(label.alias("c"), times.alias("support"), F.when(label == prediction, times).otherwise(0).alias("tp"),
+                 none.alias("predicted")),
+        F.struct(prediction.alias("c"), none.alias("support"), none.alias("tp"), times.alias("predicted")))
+    classes = scores.select(*group, F.inline(parts)).groupBy(*group, "c").agg(
+        *[F.sum(name).alias(name) for name in ("support", "tp", "predicted")]).where("support > 0")
+    precision = F.when(F.col("predicted") > 0, F.col("tp") / F.col("predicted")).otherwise(0.0)
+    # 2PR / (P + R) with P = tp / predicted and R = tp / support.
+    f1 = 2 * F.col("tp") / (F.col("support") + F.col("predicted"))
+    every = F.sum("support")
+    return metrics.long_metrics(classes.groupBy(*group).agg(
+        (F.sum(F.col("support") * f1) / every).alias("f1"), (F.sum("tp") / every).alias("accuracy"),
+        (F.sum(F.col("support") * precision) / every).alias("weightedPrecision")), config.CLASSIFICATION_METRICS, group)
 
 
 def metric_error_bars(predictions: DataFrame, catalog: DataFrame, resamples: int = RESAMPLES) -> DataFrame:
@@ -67,8 +94,13 @@ def metric_error_bars(predictions: DataFrame, catalog: DataFrame, resamples: int
     undefined is left out; with fewer than two left, the three new columns are NULL.
     """
     group = (*metrics.GROUP, "resample")
-    parts = [resampled(metrics.distinct_scores(predictions, metrics.catalog_keys(catalog, task)), resamples).transform(measure, group)
-             for task, measure in (("regression", _regression), ("classification", _classification))]
+    # Records of a group meet in few tasks, so that these sum up most of their draws before the next shuffle.
+    # The number of tasks is given, since Spark merges partitions that are small in bytes.
+    tasks = int(predictions.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    parts = [metrics.distinct_scores(predictions, metrics.catalog_keys(catalog, task)).repartition(
+        tasks, *metrics.GROUP, F.pmod(F.col("prediction_id"), F.lit(TASKS_OF_GROUP)))
+        .transform(resampled, resamples).transform(measure, group)
+        for task, measure in (("regression", _regression), ("classification", _classification))]
     value = F.col("value").cast("double")
     drawn = F.when(F.col("resample") > 0, value)
     spread = parts[0].unionByName(parts[1]).groupBy(*metrics.GROUP, "metric").agg(

@@ -74,6 +74,21 @@ def test_equal_labels_leave_r2_without_a_range(spark):
     assert got[2, "rmse"]["std_error"] == 0.0 and got[2, "rmse"]["low"] == got[2, "rmse"]["value"] == 2.0
 
 
+def test_draws_are_spread_over_tasks_and_made_once(spark, small):
+    plan = jobs.metric_error_bars(spark, small)._jdf.queryExecution().optimizedPlan().toString().split("\n")
+    assert any("RepartitionByExpression [run_id" in line for line in plan)
+    made = [line for line in plan if "md5(" in line]
+    assert made and all("Generate inline" in line for line in made)
+
+
+def test_large_equal_labels_leave_r2_undefined(spark):
+    scores = [(i, 1, "lr", 2_000_000_011, 5.0 + i) for i in range(50)]  # made up
+    catalog = spark.createDataFrame([("lr", "regression"), ("nbc", "classification")], "model_key string, task string")
+    frame = spark.createDataFrame(scores, "prediction_id long, run_id long, model string, label int, prediction double")
+    got = {r["metric"]: r for r in error_bars.metric_error_bars(frame, catalog).collect()}
+    assert got["r2"]["value"] is None and got["r2"]["low"] is None and got["rmse"]["low"] > 0
+
+
 def test_merged_sketches_keep_every_rank(spark, data_root):
     folder = f"{data_root}/sf0.01"
     rows = read_table(spark, folder, "ontime_rows")
