@@ -39,6 +39,7 @@ def test_saved_models_score_a_new_year(spark, small):
     want = np.c_[np.ones(len(new)), (new[list(config.FEATURE_COLUMNS)].to_numpy(float) - low) / spread] @ solved
     lr = got[got.model_key == "lr"].groupby("row_id").prediction.first()
     assert lr[new.row_id].to_numpy() == pytest.approx(want, abs=1e-4)
+    assert spark.read.parquet(f"{out}/scored/typed").select("Year").distinct().collect() == [(year,)]
     with pytest.raises(Exception, match="before 1987"):
         forecasting.save_models(rows, 1987, run_folder(spark, "saved-test"), ("lr",))
 
