@@ -22,6 +22,8 @@ from tarmac.session import run_folder, write_and_read
 
 # About 50 words: shorter repeats are common phrases and notices.
 REPEATED_BYTES = 256
+# Packing shares an executor's memory with the sort into training order, so its encoders remember less.
+PACKING_PIECES = 60_000
 
 
 def _measured(docs: DataFrame) -> DataFrame:
@@ -49,7 +51,7 @@ def packing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Pack in training order, which is that of the mixture's files and of the rows in each."""
     part = F.regexp_extract("_metadata.file_name", r"^part-(\d+)", 1).try_cast("long").alias("part")
     placed = docs.select("doc_id", "text", part, F.col("_metadata.file_name").alias("file"), F.col("_metadata.row_index").alias("row"))
-    return pack_documents(placed, default_tokenizer(), order=("part", "file", "row"))
+    return pack_documents(placed, default_tokenizer(), order=("part", "file", "row"), remembered=PACKING_PIECES)
 
 
 STAGES = [

@@ -25,6 +25,8 @@ PLAIN_PIECES = re.compile(
 # A single blank between other characters always starts a piece, so long texts are cut there.
 SAFE_CUT = regex.compile(r"(?<=\S) (?=\S)")
 PART_CHARS = 1 << 19
+# Pieces whose ids each half of an encoder's memory holds.
+REMEMBERED_PIECES = 250_000
 
 
 def default_tokenizer() -> str:
@@ -48,7 +50,7 @@ class _Pieces(dict):
     ``longest`` characters rarely come again and are not kept.
     """
 
-    def __init__(self, tokenizer_file: str, most: int = 250_000, longest: int = 12):
+    def __init__(self, tokenizer_file: str, most: int, longest: int = 12):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = Tokenizer.from_file(tokenizer_file)
         self._tokenizer.pre_tokenizer = ByteLevel(add_prefix_space=False, use_regex=False)  # pieces are cut already
@@ -81,8 +83,8 @@ class TextEncoder:
     where a text spells them out, as in the ``tokenizers`` library.
     """
 
-    def __init__(self, tokenizer_file: str):
-        self._pieces = _Pieces(tokenizer_file)
+    def __init__(self, tokenizer_file: str, remembered: int = REMEMBERED_PIECES):
+        self._pieces = _Pieces(tokenizer_file, remembered)
         self._added = self._pieces.added_tokens()
 
     def encode(self, text: str) -> np.ndarray:
@@ -101,9 +103,9 @@ class TextEncoder:
 
 
 @lru_cache(maxsize=1)
-def shared_encoder(tokenizer_file: str) -> TextEncoder:
+def shared_encoder(tokenizer_file: str, remembered: int = REMEMBERED_PIECES) -> TextEncoder:
     """The encoder of this process, which keeps its memory from one group of texts to the next."""
-    return TextEncoder(tokenizer_file)
+    return TextEncoder(tokenizer_file, remembered)
 
 
 def encoded(texts: Iterable[str | None], encoder: TextEncoder, end_id: int) -> Iterator[np.ndarray]:

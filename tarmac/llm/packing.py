@@ -19,7 +19,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tarmac.llm.encoding import default_tokenizer, encoded, shared_encoder
+from tarmac.llm.encoding import REMEMBERED_PIECES, default_tokenizer, encoded, shared_encoder
 from tarmac.llm.text import read_documents
 from tarmac.session import run_folder, write_and_read
 
@@ -30,7 +30,9 @@ OPEN_WINDOWS = 256
 MERGED_PARTITIONS = 256
 # Room for the sequences of one partition, so that sequence numbers of partitions never meet.
 PARTITION_SEQUENCES = 1 << 32
+# A batch of rows ends at this many pieces, or tokens if it carries them.
 _BATCH_PIECES = 4000
+_BATCH_TOKENS = 1 << 19
 
 
 @dataclass
@@ -105,6 +107,7 @@ DDL = ("doc_id long, start long, length long, ids_crc32 long, doc_tokens long, s
 def _batches(windows: Iterable[tuple[int, list[Piece], int | None]], with_tokens: bool) -> Iterator[pa.RecordBatch]:
     """Piece rows of ``(sequence id, pieces, partition whose last short window it is)``."""
     rows: list[tuple] = []
+    carried = 0
 
     def batch() -> pa.RecordBatch:
         return pa.RecordBatch.from_arrays(
@@ -117,15 +120,18 @@ def _batches(windows: Iterable[tuple[int, list[Piece], int | None]], with_tokens
             rows.append((p.doc[0], p.start, len(p.ids), zlib.crc32(p.ids.tobytes()), p.doc[1], sequence, offset,
                          tokens, short_of))
             offset += len(p.ids)
-        if len(rows) >= _BATCH_PIECES:
+            carried += 0 if tokens is None else len(tokens)
+        if len(rows) >= _BATCH_PIECES or carried >= _BATCH_TOKENS:
             yield batch()
             rows.clear()
+            carried = 0
     if rows:
         yield batch()
 
 
 def pack_documents(docs: DataFrame, tokenizer_file: str, size: int = SEQUENCE_TOKENS, end_id: int = END_ID,
-                   open_windows: int = OPEN_WINDOWS, with_tokens: bool = True, order: tuple[str, ...] = ()) -> DataFrame:
+                   open_windows: int = OPEN_WINDOWS, with_tokens: bool = True, order: tuple[str, ...] = (),
+                   remembered: int = REMEMBERED_PIECES) -> DataFrame:
     """Pieces of packed sequences: where each run of a document's tokens lies in which sequence.
 
     Columns: ``doc_id, start, length, ids_crc32, doc_tokens, sequence_id, offset`` and, if asked
@@ -135,13 +141,14 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, size: int = SEQUENCE_TO
     are kept, an empty table gives no pieces, and other columns of ``docs`` are not read.
 
     With columns to ``order`` by, documents are packed in that order and sequence numbers follow it, but for the
-    few sequences that are open at a time. Without, they are packed as they lie.
+    few sequences that are open at a time. Without, they are packed as they lie. ``remembered`` is how many
+    pieces of text each encoder keeps the ids of: fewer take less memory and more time.
     """
     if order:
         docs = docs.repartitionByRange(*order).sortWithinPartitions(*order)
 
     def pack_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, partition = shared_encoder(tokenizer_file), TaskContext.get().partitionId()
+        encoder, partition = shared_encoder(tokenizer_file, remembered), TaskContext.get().partitionId()
 
         def documents() -> Iterator[tuple[int | None, np.ndarray]]:
             for b in batches:

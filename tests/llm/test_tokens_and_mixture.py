@@ -67,6 +67,14 @@ def test_documents_go_where_they_fit_best():
     assert [[p.doc[0] for p in window] for _, window in zip(want, packed)] == want
 
 
+def test_batches_of_packed_tokens_stay_small():
+    ids = np.arange(packing.SEQUENCE_TOKENS, dtype="<u4")
+    windows = [(n, [packing.Piece((n, len(ids)), 0, ids)], None) for n in range(1000)]
+    batches = list(packing._batches(windows, with_tokens=True))
+    assert [n for b in batches for n in b.column("sequence_id").to_pylist()] == list(range(1000))
+    assert max(b.nbytes for b in batches) < 3_000_000
+
+
 def test_packing_holds_every_token_once(spark):
     rows, docs = documents(spark)
     encoder, size = TextEncoder(default_tokenizer()), 64
