@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
+from tarmac import config
 from tarmac.plans import experiment
 from tarmac.session import run_folder
 from tarmac.sources.tables import read_table
@@ -120,3 +121,11 @@ def test_training_rows_for_many_passes_lie_in_even_partitions(spark, small, monk
     assert sum(sizes) == usual.train.count() and max(sizes) < 3 * 40
     columns = ["row_id", "regressionLabel", "classLabel", "fold", "featureVector"]
     assert sorted(map(str, even.train.select(columns).collect())) == sorted(map(str, usual.train.select(columns).collect()))
+
+
+def test_model_tables_are_written_once_with_the_columns_models_need(spark, small):
+    out = run_folder(spark, "written-once-test")
+    tables = experiment.standard_tables(read_table(spark, small, "ontime_rows"), out)
+    columns = [config.ROW_ID, *config.FEATURE_COLUMNS, config.TARGET, "split", "fold"]
+    assert spark.read.parquet(f"{out}/typed").columns == columns
+    assert {f.rsplit("/", 2)[1] for t in (tables.train, tables.test) for f in t.inputFiles()} == {"typed"}
