@@ -129,3 +129,13 @@ def test_model_tables_are_written_once_with_the_columns_models_need(spark, small
     columns = [config.ROW_ID, *config.FEATURE_COLUMNS, config.TARGET, "split", "fold"]
     assert spark.read.parquet(f"{out}/typed").columns == columns
     assert {f.rsplit("/", 2)[1] for t in (tables.train, tables.test) for f in t.inputFiles()} == {"typed"}
+
+
+def test_large_tables_have_fewer_fits_at_once(spark, small, monkeypatch):
+    assert experiment.fits_at_once(10_000, 12) >= 36 and experiment.fits_at_once(11_500_000, 12) == 2
+    given, search = [], experiment.tuning.cross_validate
+    monkeypatch.setattr(experiment.tuning, "cross_validate", lambda *args: given.append(args[3]) or search(*args))
+    monkeypatch.setattr(experiment, "ROWS_PER_CORE", 1)
+    tables = experiment.standard_tables(read_table(spark, small, "ontime_rows"), run_folder(spark, "few-fits-test"))
+    grids = experiment.models.catalog_grids(read_table(spark, small, "model_catalog"))
+    assert [t.key for t in experiment.cross_validate_models(tables, ["lr", "nbc"], grids)] == ["lr", "nbc"] and given == [2, 2]
